@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -26,7 +28,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Jobs that must cut lineage (numbering that depends on a sampled range partitioning)
     write through ``DataFrame.checkpoint``, which needs this folder. It must be on storage
-    every executor can reach, so it is never invented here.
+    every executor can reach, so on a cluster it is never invented here; only a local
+    session without the setting gets a fresh folder on its own machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -36,6 +39,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session: every executor shares this machine's disk.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="caseflow-checkpoint-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder before running "
         "jobs that number rows"
