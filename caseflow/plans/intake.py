@@ -93,27 +93,33 @@ class Intake:
             .join(meta, "submission_id")
             .select("submission_id", "submitted_at", "day", "seq", *USER_COLUMNS, "requester_email", F.lit(True).alias("_bulk"))
         )
+        current = F.lit(1).alias("_epoch")
         indiv = requests.filter(F.col("kind").isin("self", "other")).select(
             "submission_id", "submitted_at", "day", F.lit(0).cast("long").alias("seq"),
             F.col("user_first").alias("first_name"), F.col("user_last").alias("last_name"),
             F.col("user_email").alias("email"), F.col("user_org").alias("organization"),
             "requester_email", F.lit(False).alias("_bulk"),
         )
-        candidates = bulk_users.unionByName(indiv)
+        # Users accepted by earlier runs precede every request of this run (epoch 0 < 1).
+        candidates = bulk_users.select("*", current).unionByName(indiv.select("*", current))
         if prior_users is not None:
-            candidates = candidates.unionByName(prior_users.select(*candidates.columns))
-        order = F.struct("submitted_at", "submission_id", "seq")
+            candidates = candidates.unionByName(
+                prior_users.select("submission_id", "submitted_at", "day", F.lit(0).cast("long").alias("seq"), *USER_COLUMNS,
+                                   F.lit(None).cast("string").alias("requester_email"), F.lit(True).alias("_bulk"),
+                                   F.lit(0).alias("_epoch"))
+            )
+        order = F.struct("_epoch", "submitted_at", "submission_id", "seq")
         firsts = (
             candidates.filter(F.col("email").isNotNull())
             .groupBy("email")
             .agg(F.min(order).alias("_first"))
             .withColumnRenamed("email", "_fe")
         )
-        judged = indiv.join(firsts, F.col("email") == F.col("_fe"), "left").withColumn(
+        judged = indiv.withColumn("_epoch", F.lit(1)).join(firsts, F.col("email") == F.col("_fe"), "left").withColumn(
             "_accepted", F.col("email").isNull() | (order == F.col("_first"))
         )
-        self.refused = judged.filter(~F.col("_accepted")).drop("_fe", "_first", "_accepted")
-        accepted_indiv = judged.filter(F.col("_accepted")).drop("_fe", "_first", "_accepted")
+        self.refused = judged.filter(~F.col("_accepted")).drop("_fe", "_first", "_accepted", "_epoch")
+        accepted_indiv = judged.filter(F.col("_accepted")).drop("_fe", "_first", "_accepted", "_epoch")
         new_users = bulk_users.unionByName(accepted_indiv)
         numbered = ordered_index(new_users, ["submitted_at", "submission_id", "seq"], "_n")
         numbered = numbered.withColumn("uid", format_id("N-", F.col("_n") + F.lit(uid_offset)))

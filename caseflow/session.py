@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_SHIPPED: set[str] = set()
+
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "caseflow") -> SparkSession:
     """A local session with the settings the jobs are written for (AQE on, UTC clock, no UI)."""
@@ -47,3 +51,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; point it at a shared folder before running "
         "jobs that number rows"
     )
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (decoders and state functions run there).
+
+    The package is zipped once per application and added with ``addPyFile``, which Spark
+    copies to every executor; where the package is already installed this is harmless.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="caseflow-package-")
+    archive = shutil.make_archive(f"{folder}/caseflow", "zip", root_dir=pkg.parent, base_dir=pkg.name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

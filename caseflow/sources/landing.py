@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.session import ship_package
+
 DECODED_SCHEMA = "path string, format string, row_pos long, header array<string>, cells array<string>"
 BATCH_ROWS = 5000
 BOM = "\ufeff"
@@ -128,6 +130,7 @@ def decode_files(files: DataFrame) -> DataFrame:
 
     Each row carries its file's header, so binding cells to column names needs no join.
     """
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
