@@ -6,8 +6,9 @@ total order (so even a heavily repeated leading key is split across tasks), sort
 within each partition, and tagged with their partition and local position. Partition
 sizes are counted and turned into prefix offsets on a table with one row per partition
 (its size is bounded by the partition count, so broadcasting it is safe). The tagged
-rows are checkpointed into the cluster's checkpoint folder first, so a recomputation
-after a lost executor sees the same partitioning and yields the same numbers.
+rows are first written as a table in the cluster's checkpoint folder and read back: that
+cuts the lineage in one pass (``DataFrame.checkpoint`` would compute the plan twice), and a
+recomputation after a lost executor reads the same rows and yields the same numbers.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from caseflow.session import checkpoint_dir
+from caseflow.session import lineage_cut
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
@@ -27,25 +28,42 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def ordered_index(df: DataFrame, order: Sequence[str | Column], name: str = "idx", partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row in ``order``, which must be a total order."""
+def ordered_index(
+    df: DataFrame,
+    order: Sequence[str | Column],
+    name: str = "idx",
+    partitions: int | None = None,
+    running: str | None = None,
+) -> DataFrame:
+    """Add ``name``: the 1-based position of each row in ``order``, which must be a total order.
+
+    With ``running`` (a 0/1 integer column), also add ``<name>_run``: how many rows up to and
+    including this one, in ``order``, have the flag set. Within a partition that is a
+    running sum over a window per partition (partitions are balanced by the range split),
+    offset by the flag totals of the partitions before it.
+    """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = _cols(order)
-    tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+    tagged = lineage_cut(
+        df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id())
     )
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    sizes = tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    flag = F.col(running).cast("long") if running else F.lit(0).cast("long")
+    sizes = tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"), F.sum(flag).alias("_f"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    offsets = sizes.select(
+        "_p",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+        F.coalesce(F.sum("_f").over(before), F.lit(0)).alias("_foff"),
+    )
     out = tagged.join(F.broadcast(offsets), part == F.col("_p"), "inner")
-    return out.select(*df.columns, (F.col("_off") + local + 1).alias(name))
+    cols = [*df.columns, (F.col("_off") + local + 1).alias(name)]
+    if running:
+        within = Window.partitionBy("_p").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cols.append((F.col("_foff") + F.sum(flag).over(within)).alias(f"{name}_run"))
+    return out.select(*cols)
 
 
 def rank_within(

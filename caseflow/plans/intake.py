@@ -23,6 +23,7 @@ from caseflow.functions.text import decode_filename
 from caseflow.operators.ids import format_id, ordered_index, rank_within
 from caseflow.operators.lookup import lookup_first
 from caseflow.operators.validation import validate_uploads
+from caseflow.session import lineage_cut
 from caseflow.sources.forms import answer_of, submissions
 from caseflow.sources.sheets import sheet_table
 from caseflow.sources.tables import Tables
@@ -84,7 +85,9 @@ class Intake:
     def __init__(self, requests: DataFrame, upload_rows: DataFrame, sheet_rows: DataFrame,
                  uid_offset: int = 0, batch_offsets: DataFrame | None = None, prior_users: DataFrame | None = None):
         self.requests = requests
-        self.validation = upload_validation(requests, upload_rows, sheet_rows)
+        # Small per-request tables are written once, so the several outputs read them
+        # instead of recomputing the validation and the first-holder reduction.
+        self.validation = lineage_cut(upload_validation(requests, upload_rows, sheet_rows))
         passed = self.validation.filter("passed").select("submission_id")
         meta = requests.select("submission_id", "submitted_at", "day", "requester_email")
         bulk_users = (
@@ -115,8 +118,10 @@ class Intake:
             .agg(F.min(order).alias("_first"))
             .withColumnRenamed("email", "_fe")
         )
-        judged = indiv.withColumn("_epoch", F.lit(1)).join(firsts, F.col("email") == F.col("_fe"), "left").withColumn(
-            "_accepted", F.col("email").isNull() | (order == F.col("_first"))
+        judged = lineage_cut(
+            indiv.withColumn("_epoch", F.lit(1)).join(firsts, F.col("email") == F.col("_fe"), "left").withColumn(
+                "_accepted", F.col("email").isNull() | (order == F.col("_first"))
+            )
         )
         self.refused = judged.filter(~F.col("_accepted")).drop("_fe", "_first", "_accepted", "_epoch")
         accepted_indiv = judged.filter(F.col("_accepted")).drop("_fe", "_first", "_accepted", "_epoch")
@@ -145,23 +150,31 @@ class Intake:
     def duplicates(self) -> DataFrame:
         """Refused individual requests with the first accepted user of the e-mail and its origin.
 
-        ``matches`` counts accepted users with the e-mail earlier than the request: accepted
-        bulk users before it (its position among bulk users and refused requests of the
-        e-mail, minus its position among refused requests only), plus one when the e-mail's
-        first user came from an individual request.
+        ``matches`` counts accepted users with the e-mail earlier than the request: the
+        accepted bulk users before it, plus one when the e-mail's first user came from an
+        individual request. Bulk users and refused requests of all e-mails are numbered in
+        one pass over (email, order), with a running count of refused rows; within an
+        e-mail, bulk users before a request = its position in the e-mail minus the refused
+        rows up to it. No e-mail group is gathered in one task.
         """
         order = ["submitted_at", "submission_id", "seq"]
         accepted = self.users_full.filter(F.col("email").isNotNull())
         first = accepted.groupBy("email").agg(
             F.min(F.struct(*order, "uid", "requester_email", "_bulk")).alias("_f")
         )
-        bulk_acc = accepted.filter("_bulk").select("email", *order, F.lit(None).cast("long").alias("_req"))
-        refused = self.refused.filter(F.col("email").isNotNull()).select("email", *order, F.col("submission_id").alias("_req"))
-        both = rank_within(bulk_acc.unionByName(refused), ["email"], order, "_r_all")
-        among = rank_within(refused, ["email"], order, "_r_ref")
-        pos = both.filter(F.col("_req").isNotNull()).select("_req", "_r_all").join(among.select("_req", "_r_ref"), "_req")
+        bulk_acc = accepted.filter("_bulk").select("email", *order, F.lit(None).cast("long").alias("_req"), F.lit(0).alias("_ref"))
+        refused = self.refused.filter(F.col("email").isNotNull()).select(
+            "email", *order, F.col("submission_id").alias("_req"), F.lit(1).alias("_ref")
+        )
+        numbered = ordered_index(bulk_acc.unionByName(refused), ["email", *order], "_i", running="_ref")
+        base = numbered.groupBy(F.col("email").alias("_e")).agg(
+            F.min("_i").alias("_i0"), F.min_by(F.col("_i_run") - F.col("_ref"), F.col("_i")).alias("_r0")
+        )
+        pos = numbered.filter(F.col("_req").isNotNull()).join(base, F.col("email") == F.col("_e")).select(
+            "_req", ((F.col("_i") - F.col("_i0") + 1) - (F.col("_i_run") - F.col("_r0"))).alias("_bulk_before")
+        )
         out = self.refused.join(pos, F.col("submission_id") == F.col("_req"), "left").join(first, "email", "left")
-        matches = (F.coalesce(F.col("_r_all") - F.col("_r_ref"), F.lit(0)) + F.when(~F.col("_f._bulk"), 1).otherwise(0)).cast("long")
+        matches = (F.coalesce(F.col("_bulk_before"), F.lit(0)) + F.when(~F.col("_f._bulk"), 1).otherwise(0)).cast("long")
         return out.select(
             "submission_id", "email",
             F.col("_f.uid").alias("first_uid"),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+import uuid
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -67,3 +68,15 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(f"{folder}/caseflow", "zip", root_dir=pkg.parent, base_dir=pkg.name)
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def lineage_cut(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
+
+    Later stages (and retries after a lost executor) read these files instead of
+    recomputing the plan, so values that depend on partitioning stay fixed.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
