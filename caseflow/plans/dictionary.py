@@ -95,9 +95,13 @@ def key_aliases(sheet_rows: DataFrame) -> DataFrame:
 
 
 def segment_properties(elements: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Key/value pairs of the paragraph and list-item lines of each segment, keys canonicalised."""
+    """Key/value pairs of the paragraph and list-item lines of each segment, keys canonicalised.
+
+    Elements that count as headings (a large font) are not parsed.
+    """
+    heading = is_heading(F.col("kind"), F.col("heading_level"), F.col("font_size"), F.col("text"))
     tagged = elements_in_segments(elements).filter(
-        (F.col("segment") > 0) & F.col("kind").isin("paragraph", "list_item") & F.col("text").isNotNull()
+        (F.col("segment") > 0) & F.col("kind").isin("paragraph", "list_item") & F.col("text").isNotNull() & ~heading
     )
     lines = tagged.select(
         "doc_id", "segment", "pos", F.posexplode(F.split("text", r"\r\n|\r|\n")).alias("_l", "raw")

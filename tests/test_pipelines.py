@@ -194,7 +194,7 @@ def test_headings_carry_to_later_segments(spark):
             (1, 0, "heading", "A", 1, 16.0, None),
             (1, 1, "rule", "", None, None, None),
             (1, 2, "paragraph", "k: 1\n*Note: x\nplain\nTime: 10:30", None, 11.0, None),
-            (1, 3, "paragraph", "B", None, 14.0, None),
+            (1, 3, "paragraph", "B: big", None, 14.0, None),
             (1, 4, "rule", "", None, None, None),
             (1, 5, "paragraph", "Feild Name: f", None, 11.0, None),
             (1, 6, "rule", "", None, None, None),
@@ -205,7 +205,7 @@ def test_headings_carry_to_later_segments(spark):
     )
     sheets = spark.createDataFrame(sheet("key_aliases", [["Value", "Recode"], ["Feild Name", "Field Name"]]), SHEET_SCHEMA)
     segs = [(r.segment, r.heading, r.n_elements) for r in dictionary.document_segments(el).orderBy("segment").collect()]
-    assert segs == [(1, "A", 2), (2, "B", 1), (4, "B", 1)]
+    assert segs == [(1, "A", 2), (2, "B: big", 1), (4, "B: big", 1)]
     props = [(r.segment, r.key, r.value) for r in dictionary.segment_properties(el, sheets).orderBy("pos", "line").collect()]
     assert props == [(1, "k", "1"), (1, "Time", "10:30"), (2, "Field Name", "f")]
     dd = {r.segment: (r.field_name, r.api_name, r.extra) for r in dictionary.data_dictionary(el, sheets).collect()}
