@@ -23,6 +23,20 @@ from caseflow.session import lineage_cut
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
+# Largest group a window may process in one task. Beyond it, groups are split by range.
+GROUP_ROWS_PER_TASK = 2_000_000
+
+
+def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
+    """Row count of the largest key group (a partial aggregation reading only the keys)."""
+    top = df.groupBy(*keys).count().agg(F.max("count")).collect()[0][0]
+    return int(top or 0)
+
+
+def fits_one_task(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
+    """Whether every key group is small enough for a per-group window."""
+    return largest_group(df, keys) <= (GROUP_ROWS_PER_TASK if limit is None else limit)
+
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -33,14 +47,15 @@ def ordered_index(
     order: Sequence[str | Column],
     name: str = "idx",
     partitions: int | None = None,
-    running: str | None = None,
+    running: str | Sequence[str] | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``, which must be a total order.
 
-    With ``running`` (a 0/1 integer column), also add ``<name>_run``: how many rows up to and
-    including this one, in ``order``, have the flag set. Within a partition that is a
-    running sum over a window per partition (partitions are balanced by the range split),
-    offset by the flag totals of the partitions before it.
+    With ``running`` (one or more 0/1 integer columns), also add ``<name>_run`` (one flag)
+    or ``<name>_run_<flag>`` (several): how many rows up to and including this one, in
+    ``order``, have the flag set. Within a partition that is a running sum over a window
+    per partition (partitions are balanced by the range split), offset by the flag totals
+    of the partitions before it.
     """
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -50,19 +65,23 @@ def ordered_index(
     )
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    flag = F.col(running).cast("long") if running else F.lit(0).cast("long")
-    sizes = tagged.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"), F.sum(flag).alias("_f"))
+    flags = [running] if isinstance(running, str) else list(running or [])
+    sizes = tagged.groupBy(part.alias("_p")).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(f).cast("long")).alias(f"_f_{f}") for f in flags]
+    )
+    # One row per partition: the prefix offsets are computed on a table bounded by the partition count.
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_p",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        F.coalesce(F.sum("_f").over(before), F.lit(0)).alias("_foff"),
+        *[F.coalesce(F.sum(f"_f_{f}").over(before), F.lit(0)).alias(f"_o_{f}") for f in flags],
     )
     out = tagged.join(F.broadcast(offsets), part == F.col("_p"), "inner")
     cols = [*df.columns, (F.col("_off") + local + 1).alias(name)]
-    if running:
-        within = Window.partitionBy("_p").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cols.append((F.col("_foff") + F.sum(flag).over(within)).alias(f"{name}_run"))
+    within = Window.partitionBy("_p").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for f in flags:
+        label = f"{name}_run" if isinstance(running, str) else f"{name}_run_{f}"
+        cols.append((F.col(f"_o_{f}") + F.sum(F.col(f).cast("long")).over(within)).alias(label))
     return out.select(*cols)
 
 
@@ -76,9 +95,14 @@ def rank_within(
 ) -> DataFrame:
     """Add ``name``: 1-based position within each key group by ``order`` (gap-free per group).
 
-    Numbered globally on (keys, order), then offset by each group's first position; the
-    per-group minimum is a partial aggregation, so a hot group is never gathered in one task.
+    When every group fits one task this is ``row_number`` over a window per group.
+    Otherwise rows are numbered globally on (keys, order) and offset by each group's first
+    position; the per-group minimum is a partial aggregation, so a hot group is never
+    gathered in one task.
     """
+    if not keep_index and fits_one_task(df, keys):
+        w = Window.partitionBy(*keys).orderBy(*_cols(order))
+        return df.withColumn(name, F.row_number().over(w).cast("long"))
     numbered = ordered_index(df, [*keys, *order], index_name)
     firsts = numbered.groupBy(*keys).agg(F.min(index_name).alias("_first"))
     firsts = firsts.withColumnsRenamed({k: f"_k_{k}" for k in keys})
@@ -107,3 +131,22 @@ def previous_in_group(numbered: DataFrame, keys: Sequence[str], index_name: str,
 def format_id(prefix: str, n: Column, width: int = 5) -> Column:
     """``prefix`` + number zero-padded to ``width`` digits (more digits when needed)."""
     return F.format_string(f"{prefix}%0{width}d", n.cast("long"))
+
+
+def sequence_in_group(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str, carry: Sequence[str], prefix: str = "prev_"
+) -> DataFrame:
+    """Position within each key group plus columns of the previous row of the group.
+
+    Windows (``row_number``, ``lag``) when every group fits one task; otherwise the
+    range-partitioned numbering and an equi-join on the index, which split a hot group.
+    """
+    if fits_one_task(df, keys):
+        w = Window.partitionBy(*keys).orderBy(*_cols(order))
+        return df.select(
+            "*",
+            F.row_number().over(w).cast("long").alias(name),
+            *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in carry],
+        )
+    numbered = rank_within(df, keys, order, name, index_name="_gidx", keep_index=True)
+    return previous_in_group(numbered, keys, "_gidx", carry, prefix).drop("_gidx")

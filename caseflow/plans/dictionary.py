@@ -10,8 +10,10 @@ row. The property catalog lists every property name found, base ones first.
 Web pages can feed the same job: :func:`html_elements` turns raw HTML into the same
 element table.
 
-Element order only matters within a document, so the sequence steps use windows
-partitioned by document; everything else is row-local or a per-key aggregation.
+Element order only matters within a document. The sequence steps (segment numbers, the
+heading carried forward) use windows per document when every document fits one task, and
+otherwise running counts over a range-partitioned numbering, so no document has to fit in
+one task. Everything else is row-local or a per-key aggregation.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from caseflow.operators.ids import fits_one_task, ordered_index
 from caseflow.operators.lookup import bounded_broadcast, first_by_key
 from caseflow.sources.sheets import sheet_table
 from caseflow.sources.tables import Tables
@@ -50,14 +53,47 @@ def is_heading(kind: Column, level: Column, font_size: Column, text: Column) ->
     return F.coalesce(styled, F.lit(False)) | F.coalesce(large, F.lit(False))
 
 
-def elements_in_segments(elements: DataFrame) -> DataFrame:
-    """Every element with its segment number (rules counted so far) and heading flag.
+def _segments_by_running_counts(elements: DataFrame) -> DataFrame:
+    """Segment tagging for documents too long for one task.
 
-    Segment k holds the elements after the k-th rule; elements before the first rule
-    have segment 0. ``seg_heading`` is the heading in force at the segment's opening rule.
+    Elements are numbered over (doc_id, pos) with running counts of rules and headings
+    (:func:`ordered_index`), so a very long document is split across tasks. A document's
+    counts start from its first element's; the heading at a rule is the heading whose
+    running number equals the rule's, found by an equi-join.
     """
+    e = elements.dropDuplicates(["doc_id", "pos"]).withColumns(
+        {
+            "_is_rule": F.col("kind") == "rule",
+            "_rule": (F.col("kind") == "rule").cast("int"),
+            "_head": is_heading(F.col("kind"), F.col("heading_level"), F.col("font_size"), F.col("text")).cast("int"),
+        }
+    )
+    n = ordered_index(e, ["doc_id", "pos"], "_i", running=["_rule", "_head"])
+    base = n.groupBy(F.col("doc_id").alias("_d")).agg(
+        F.min_by(F.struct((F.col("_i_run__rule") - F.col("_rule")).alias("r"), (F.col("_i_run__head") - F.col("_head")).alias("h")), F.col("_i")).alias("_b")
+    )
+    counted = n.join(base, F.col("doc_id") == F.col("_d")).withColumns(
+        {
+            "segment": (F.col("_i_run__rule") - F.col("_b.r")).cast("int"),
+            "_heads": F.col("_i_run__head") - F.col("_b.h"),
+        }
+    )
+    headings = counted.filter(F.col("_head") == 1).select(
+        F.col("doc_id").alias("_hd"), F.col("_heads").alias("_hn"), _trim(F.col("text")).alias("_htext")
+    )
+    opening = (
+        counted.filter("_is_rule")
+        .select(F.col("doc_id").alias("_rd"), F.col("segment").alias("_rs"), F.col("_heads").alias("_rh"))
+        .join(headings, (F.col("_rd") == F.col("_hd")) & (F.col("_rh") == F.col("_hn")), "left")
+        .select("_rd", "_rs", F.col("_htext").alias("seg_heading"))
+    )
+    out = counted.join(opening, (F.col("doc_id") == F.col("_rd")) & (F.col("segment") == F.col("_rs")), "left")
+    return out.select(*elements.columns, "segment", "_is_rule", "seg_heading")
+
+
+def _segments_by_windows(elements: DataFrame) -> DataFrame:
+    """The same tagging with windows per document (every document fits one task)."""
     e = elements.dropDuplicates(["doc_id", "pos"])
-    is_rule = (F.col("kind") == "rule").cast("int")
     doc_order = Window.partitionBy("doc_id").orderBy("pos")
     upto = doc_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = doc_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -66,19 +102,32 @@ def elements_in_segments(elements: DataFrame) -> DataFrame:
     )
     tagged = e.withColumns(
         {
-            "segment": F.sum(is_rule).over(upto).cast("int"),
+            "segment": F.sum((F.col("kind") == "rule").cast("int")).over(upto).cast("int"),
             "_is_rule": F.col("kind") == "rule",
             "_last_heading": F.last(heading_text, ignorenulls=True).over(before),
         }
     )
-    seg_window = Window.partitionBy("doc_id", "segment")
-    opening = F.max(F.when(F.col("_is_rule"), F.struct(F.lit(1).alias("o"), F.col("_last_heading").alias("h")))).over(seg_window)
-    return tagged.withColumn("seg_heading", opening["h"]).drop("_last_heading")
+    opening = F.max(F.when(F.col("_is_rule"), F.struct(F.lit(1).alias("o"), F.col("_last_heading").alias("h")))).over(
+        Window.partitionBy("doc_id", "segment")
+    )
+    return tagged.withColumn("seg_heading", opening["h"]).select(*elements.columns, "segment", "_is_rule", "seg_heading")
 
 
-def document_segments(elements: DataFrame) -> DataFrame:
+def elements_in_segments(elements: DataFrame) -> DataFrame:
+    """Every element with its segment number (rules counted so far) and heading flag.
+
+    Segment k holds the elements after the k-th rule; elements before the first rule
+    have segment 0. ``seg_heading`` is the heading in force at the segment's opening rule.
+    Windows per document when every document fits one task, running counts otherwise.
+    """
+    if fits_one_task(elements, ["doc_id"]):
+        return _segments_by_windows(elements)
+    return _segments_by_running_counts(elements)
+
+
+def document_segments(elements: DataFrame, tagged: DataFrame | None = None) -> DataFrame:
     """One row per non-empty segment: doc_id, segment, heading, first/last position, size."""
-    tagged = elements_in_segments(elements)
+    tagged = tagged if tagged is not None else elements_in_segments(elements)
     members = tagged.filter(~F.col("_is_rule") & (F.col("segment") > 0))
     return members.groupBy("doc_id", "segment").agg(
         F.first("seg_heading").alias("heading"),
@@ -94,13 +143,13 @@ def key_aliases(sheet_rows: DataFrame) -> DataFrame:
     return bounded_broadcast(first_by_key(aliases, "value", ["recode"], "row_num"))
 
 
-def segment_properties(elements: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def segment_properties(elements: DataFrame, sheet_rows: DataFrame, tagged: DataFrame | None = None) -> DataFrame:
     """Key/value pairs of the paragraph and list-item lines of each segment, keys canonicalised.
 
     Elements that count as headings (a large font) are not parsed.
     """
     heading = is_heading(F.col("kind"), F.col("heading_level"), F.col("font_size"), F.col("text"))
-    tagged = elements_in_segments(elements).filter(
+    tagged = (tagged if tagged is not None else elements_in_segments(elements)).filter(
         (F.col("segment") > 0) & F.col("kind").isin("paragraph", "list_item") & F.col("text").isNotNull() & ~heading
     )
     lines = tagged.select(
@@ -156,8 +205,9 @@ def data_dictionary(elements: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     The last value of a key in element order wins. Segments holding only tables give no
     row (their records are :func:`table_records`); a segment with prose but no pairs does.
     """
-    segs = document_segments(elements).filter("_has_text").select("doc_id", "segment", "heading")
-    props = segment_properties(elements, sheet_rows)
+    tagged = elements_in_segments(elements)
+    segs = document_segments(elements, tagged).filter("_has_text").select("doc_id", "segment", "heading")
+    props = segment_properties(elements, sheet_rows, tagged)
     last = props.groupBy("doc_id", "segment", "key").agg(F.max_by("value", F.struct("pos", "line")).alias("value"))
     per_seg = last.groupBy("doc_id", "segment").agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("_m"))
     named = list(DICTIONARY_COLUMNS)

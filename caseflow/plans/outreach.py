@@ -7,9 +7,9 @@ first submission), update, move (the area changed) and delete. The current event
 response is taken from its latest change; the community-partner bridge table is rebuilt
 from it whenever the response changes.
 
-Changes are numbered within their response with a skew-safe global index, and the
-previous change is found by an equi-join on that index, so a response with an unusual
-number of edits is not gathered in one task.
+Changes are numbered within their response and paired with the change before them by
+windows when every response fits one task, and otherwise by a range-partitioned global
+index and an equi-join on it, so a response with an unusual number of edits is split.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.dates import iso_utc_millis, local_wallclock
 from caseflow.functions.recode import map_codes
 from caseflow.functions.text import squish
-from caseflow.operators.ids import previous_in_group, rank_within
+from caseflow.operators.ids import sequence_in_group
 from caseflow.operators.lookup import bounded_broadcast, first_by_key
 from caseflow.sources.forms import answer_of, answers_of, submissions
 from caseflow.sources.sheets import sheet_table
@@ -68,8 +68,7 @@ def changes(form_submissions: DataFrame) -> DataFrame:
 
 def event_actions(ch: DataFrame) -> DataFrame:
     """The action of every change, from the status of the change before it in its response."""
-    numbered = rank_within(ch, ["response_id"], list(ORDER), "seq", index_name="_gidx", keep_index=True)
-    with_prev = previous_in_group(numbered, ["response_id"], "_gidx", ["submission_id", "status", "borough"])
+    with_prev = sequence_in_group(ch, ["response_id"], list(ORDER), "seq", ["submission_id", "status", "borough"])
     was_active = F.coalesce(F.col("prev_status") == ACTIVE, F.lit(False))
     is_active = F.coalesce(F.col("status") == ACTIVE, F.lit(False))
     action = (
