@@ -56,7 +56,18 @@ def ordered_index(
     ``order``, have the flag set. Within a partition that is a running sum over a window
     per partition (partitions are balanced by the range split), offset by the flag totals
     of the partitions before it.
+
+    Inputs small enough for one task are numbered by a single window instead.
     """
+    flags = [running] if isinstance(running, str) else list(running or [])
+    if df.count() <= GROUP_ROWS_PER_TASK:
+        w = Window.orderBy(*_cols(order))
+        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cols = [F.row_number().over(w).cast("long").alias(name)]
+        for f in flags:
+            label = f"{name}_run" if isinstance(running, str) else f"{name}_run_{f}"
+            cols.append(F.sum(F.col(f).cast("long")).over(upto).alias(label))
+        return df.select("*", *cols)
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = _cols(order)
@@ -65,7 +76,6 @@ def ordered_index(
     )
     part = F.shiftright(F.col("_mid"), _LOCAL_BITS)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    flags = [running] if isinstance(running, str) else list(running or [])
     sizes = tagged.groupBy(part.alias("_p")).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(f).cast("long")).alias(f"_f_{f}") for f in flags]
     )
@@ -150,3 +160,8 @@ def sequence_in_group(
         )
     numbered = rank_within(df, keys, order, name, index_name="_gidx", keep_index=True)
     return previous_in_group(numbered, keys, "_gidx", carry, prefix).drop("_gidx")
+
+
+def rank_all(df: DataFrame, order: Sequence[str | Column], name: str = "rank") -> DataFrame:
+    """1-based rank of every row of a (reduced) table by a total ``order``."""
+    return ordered_index(df, order, name).withColumn(name, F.col(name).cast("int"))

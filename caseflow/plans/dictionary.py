@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from caseflow.operators.ids import fits_one_task, ordered_index
+from caseflow.operators.ids import fits_one_task, ordered_index, rank_all
 from caseflow.operators.lookup import bounded_broadcast, first_by_key
 from caseflow.sources.sheets import sheet_table
 from caseflow.sources.tables import Tables
@@ -180,8 +180,8 @@ def property_catalog(props: DataFrame, base=BASE_PROPERTIES) -> DataFrame:
         .groupBy("key")
         .agg(F.min(F.struct("doc_id", "pos", "line")).alias("_first"))
     )
-    w = Window.orderBy("_first", "key")
-    found = firsts.select((F.row_number().over(w) + len(base)).cast("int").alias("rank"), F.col("key").alias("property"))
+    ranked = rank_all(firsts, ["_first", "key"], "_r")
+    found = ranked.select((F.col("_r") + len(base)).cast("int").alias("rank"), F.col("key").alias("property"))
     fixed = spark.createDataFrame([(i + 1, p) for i, p in enumerate(base)], "rank int, property string")
     return fixed.unionByName(found)
 

@@ -1,5 +1,7 @@
 """The split (hot-group) plans give the same results as the per-group window plans."""
 
+from pyspark.sql import functions as F
+
 import caseflow.operators.ids as ids
 from caseflow.plans import dictionary, outreach
 from caseflow.sources.tables import Tables
@@ -31,3 +33,12 @@ def test_rank_within_split_equals_windows(spark, monkeypatch):
     by_window = collect(ids.rank_within(df, ["k"], ["t", "id"], "r"), ["id", "r"])
     monkeypatch.setattr(ids, "GROUP_ROWS_PER_TASK", 0)
     assert collect(ids.rank_within(df, ["k"], ["t", "id"], "r"), ["id", "r"]) == by_window
+
+
+def test_ordered_index_split_equals_window(spark, monkeypatch):
+    rows = [(i % 4, (i * 7) % 13, i % 2) for i in range(900)]
+    df = spark.createDataFrame(rows, "a int, b int, f int").withColumn("id", F.monotonically_increasing_id())
+    cols = ["a", "b", "id", "i", "i_run"]
+    by_window = collect(ids.ordered_index(df, ["a", "b", "id"], "i", running="f"), cols)
+    monkeypatch.setattr(ids, "GROUP_ROWS_PER_TASK", 0)
+    assert collect(ids.ordered_index(df, ["a", "b", "id"], "i", running="f"), cols) == by_window
