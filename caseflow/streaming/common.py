@@ -42,10 +42,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table}/batch={batch_id}")
+        # Cluster rows by the partition columns so each partition folder gets one file
+        # per task rather than one per task and partition.
+        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table}/batch={batch_id}")
+    else:
+        df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
 
 def read_before(spark: SparkSession, table: str, batch_id: int, schema: str) -> DataFrame:
