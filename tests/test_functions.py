@@ -121,3 +121,29 @@ def test_squish_and_populated(spark):
     rows = [("  Ann   Lee ",), ("a\tb",), ("\t",), ("",), (None,)]
     assert col(spark, rows, "s string", squish(F.col("s"))) == ["Ann Lee", "a\tb", "", "", None]
     assert col(spark, rows, "s string", is_populated(F.col("s"))) == [True, True, False, False, False]
+
+
+def test_report_day_folds_weekends_into_monday(spark):
+    from caseflow.plans.school import report_day_of
+
+    rows = [
+        (dt.datetime(2021, 3, 19, 15, 45, 0),),
+        (dt.datetime(2021, 3, 19, 15, 45, 1),),
+        (dt.datetime(2021, 3, 21, 9, 0, 0),),
+        (dt.datetime(2021, 3, 22, 15, 45, 0),),
+        (dt.datetime(2021, 3, 22, 15, 45, 1),),
+    ]
+    got = col(spark, rows, "t timestamp_ntz", report_day_of(F.col("t")))
+    assert got == [dt.date(2021, 3, 19), dt.date(2021, 3, 22), dt.date(2021, 3, 22), dt.date(2021, 3, 22), dt.date(2021, 3, 23)]
+
+
+def test_event_year_is_inferred_from_the_submission(spark):
+    from caseflow.plans.outreach import event_times
+
+    # (event month-day, submission instant): December submission for January is next year.
+    rows = [("01-15", dt.datetime(2021, 12, 10, 17, 0)), ("03-15", dt.datetime(2021, 3, 2, 17, 0)), ("04-15", dt.datetime(2021, 3, 2, 17, 0))]
+    df = spark.createDataFrame(rows, "event_date string, submitted_at timestamp").withColumns(
+        {"start_time": F.lit("10:00"), "duration": F.lit("00:30")}
+    )
+    got = [r.start[:10] for r in event_times(df).collect()]
+    assert got == ["2022-01-15", "2021-03-15", "2021-04-15"]
