@@ -130,3 +130,42 @@ def test_extract_snapshot_and_completeness(spark, data_dir, files):
                 counts[(f, p)] = counts.get((f, p), 0) + int(pop)
     got_c = {(r.field_name, r.period): r.populated for r in field_qc.run_extract_completeness(spark, f"{data_dir}/sf0.01").collect()}
     assert got_c == counts
+
+
+def test_header_drift_and_schema_drift(spark, data_dir, files):
+    used = [a for names in ALIASES.values() for a in names]
+    expected = {}
+    for name, _, recs in sms_files(files):
+        h = [x.lower() if x else x for x in recs[0]]
+        chosen = {t: next((a for a in names if a in h), None) for t, names in ALIASES.items()}
+        missing = sorted(t for t, a in chosen.items() if a is None)
+        extra = sorted({x for x in h if x is not None and x not in used})
+        expected[name] = (chosen["result"], chosen["contact_date"], chosen["raw_id"], missing, extra)
+    got = {r.filename: (r.result_col, r.date_col, r.id_col, r.missing, r.extra) for r in sms.run_sms_header_drift(spark, f"{data_dir}/sf0.01").collect()}
+    assert got == expected
+    wanted = ["id", "last_modified_date", "status", "borough", "age", "onset_date", "phone", "language", "notes"]
+    exp2 = {}
+    for f in files:
+        name = f["path"].rsplit("/", 1)[-1]
+        if f["path"].startswith("extracts/") and re.fullmatch(r"case_record_\d{4}-\d{2}-\d{2}\.csv", name):
+            h = records(f["content"])[0]
+            exp2[f["path"]] = ([w for w in wanted if w in h], [w for w in wanted if w not in h], [x for x in h if x not in wanted])
+    got2 = {r.path: (r.present, r.absent, r.new) for r in field_qc.run_extract_schema_drift(spark, f"{data_dir}/sf0.01").collect()}
+    assert got2 == exp2
+
+
+def test_unseen_files_and_load_summary(spark, data_dir, files):
+    listed = sms_files(files)
+    loaded = {r.filename for r in sms.run_sms_response_load(spark, f"{data_dir}/sf0.01").collect()
+              if r.filename_date is not None and r.filename_date < dt.date(2021, 7, 1)}
+    expected = {(name, d) for name, d, _ in listed if name not in loaded}
+    got = {(r.filename, r.file_date) for r in sms.run_sms_unseen_files(spark, f"{data_dir}/sf0.01").collect()}
+    assert got == expected
+    summary = {r.filename: r for r in sms.run_sms_load_summary(spark, f"{data_dir}/sf0.01").collect()}
+    load = sms.run_sms_response_load(spark, f"{data_dir}/sf0.01").groupBy("filename").count().collect()
+    per_file = {r.filename: r["count"] for r in load}
+    for name, _, recs in listed:
+        s = summary[name]
+        assert s.rows_read == len(recs) - 1
+        assert s.loaded == per_file.get(name, 0)
+        assert s.rows_read == s.dropped_duplicate + s.dropped_blank_result + s.dropped_blank_date + s.dropped_unmapped + s.loaded
