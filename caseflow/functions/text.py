@@ -45,3 +45,33 @@ def tenths_percent(n: Column, d: Column) -> Column:
 def html_to_text(c: Column) -> Column:
     """Line breaks for ``<br>`` tags; other markup is left as it is."""
     return F.regexp_replace(c, r"(?i)<br\s*/?>", "\n")
+
+
+def full_name(first: Column, last: Column) -> Column:
+    """'First Last', skipping a missing part."""
+    return F.concat_ws(" ", first, last)
+
+
+def title_case(c: Column) -> Column:
+    """Labels with each word capitalised ('EASTBANK' -> 'Eastbank')."""
+    return F.initcap(F.lower(c))
+
+
+def export_value(
+    raw: Column, formatted: Column, na: str | None = "", nan: str | None = "", neg_inf: str | None = "", pos_inf: str | None = ""
+) -> Column:
+    """The formatted value, or a replacement for a missing, NaN or infinite raw value.
+
+    ``None`` as a replacement keeps the formatted value for that case.
+    """
+    out = formatted
+    as_double = raw.cast("double")
+    for cond, label in (
+        (raw.isNull(), na),
+        (F.isnan(as_double), nan),
+        (as_double == float("-inf"), neg_inf),
+        (as_double == float("inf"), pos_inf),
+    ):
+        if label is not None:
+            out = F.when(F.coalesce(cond, F.lit(False)), F.lit(label)).otherwise(out)
+    return out

@@ -56,8 +56,8 @@ def _col_index(letters: str) -> int:
     return n - 1
 
 
-def xlsx_records(content: bytes) -> Iterator[list[str | None]]:
-    """Cell texts of the first worksheet, row by row; empty cells become None."""
+def xlsx_records(content: bytes, sheet_name: str | None = None) -> Iterator[list[str | None]]:
+    """Cell texts of a worksheet (the first, or the one named), row by row; empty cells become None."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         names = set(z.namelist())
         shared: list[str] = []
@@ -65,7 +65,7 @@ def xlsx_records(content: bytes) -> Iterator[list[str | None]]:
             root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
             for si in root.findall("m:si", _NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        sheet = _first_sheet(z, names)
+        sheet = _sheet_path(z, names, sheet_name)
         root = ElementTree.fromstring(z.read(sheet))
         for row in root.iter(f"{{{_NS['m']}}}row"):
             cells: dict[int, str | None] = {}
@@ -89,18 +89,25 @@ def xlsx_records(content: bytes) -> Iterator[list[str | None]]:
                 yield [cells.get(i) for i in range(width)]
 
 
-def _first_sheet(z: zipfile.ZipFile, names: set[str]) -> str:
+def _sheet_path(z: zipfile.ZipFile, names: set[str], sheet_name: str | None = None) -> str:
     try:
         wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
-        first = wb.find("m:sheets/m:sheet", _NS)
+        sheets = wb.findall("m:sheets/m:sheet", _NS)
+        matching = [sh for sh in sheets if sheet_name is None or sh.get("name") == sheet_name]
+        if sheet_name is not None and not matching:
+            raise KeyError(f"no worksheet named {sheet_name!r}")
+        first = matching[0]
         rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
         rid = first.get(_REL)
         for rel in rels:
             if rel.get("Id") == rid:
                 target = rel.get("Target").lstrip("/")
                 return target if target.startswith("xl/") else f"xl/{target}"
-    except (KeyError, AttributeError, ElementTree.ParseError):
+    except (AttributeError, IndexError, ElementTree.ParseError):
         pass
+    except KeyError:
+        if sheet_name is not None:
+            raise
     sheets = sorted(n for n in names if n.startswith("xl/worksheets/sheet"))
     return sheets[0]
 
@@ -158,3 +165,27 @@ def pick(header: str, names: list[str]) -> Column:
         val = F.get(F.col("cells"), (pos - 1).cast("int"))
         expr = F.when(pos > 0, val) if expr is None else expr.when(pos > 0, val)
     return expr
+
+
+def read_workbooks(files: DataFrame, sheet: str | None = None, skip: int = 0, columns: tuple[int, int] | None = None) -> DataFrame:
+    """Rows of one worksheet of every workbook: ``(path, row_pos, cells)``.
+
+    ``sheet`` names the worksheet (the first when None), the first ``skip`` rows are
+    dropped, and ``columns`` = (first, last), 0-based and inclusive, keeps a column range.
+    Decoding runs on executors, one workbook at a time.
+    """
+    ship_package(files.sparkSession)
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                rows = [(path, i, rec) for i, rec in enumerate(xlsx_records(bytes(content), sheet))]
+                if rows:
+                    yield pd.DataFrame(rows, columns=["path", "row_pos", "cells"])
+
+    rows = files.select("path", "content").mapInPandas(decode, "path string, row_pos long, cells array<string>")
+    rows = rows.filter(F.col("row_pos") >= skip)
+    if columns is not None:
+        first, last = columns
+        rows = rows.withColumn("cells", F.slice("cells", first + 1, last - first + 1))
+    return rows

@@ -26,3 +26,13 @@ def sheet_table(sheet_rows: DataFrame, sheet: str, columns: Sequence[str | None]
     )
     picked = [cell(i).alias(name) for i, name in enumerate(columns) if name is not None]
     return rows.select("row_num", *picked)
+
+
+def conform_schema(df: DataFrame, columns: Sequence[str], keep_new: bool = False) -> DataFrame:
+    """The requested columns in order, absent ones added as NULL text; ``keep_new`` also keeps
+    columns that were not requested (after them)."""
+    present = set(df.columns)
+    cols = [F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns]
+    if keep_new:
+        cols += [F.col(c) for c in df.columns if c not in set(columns)]
+    return df.select(*cols)

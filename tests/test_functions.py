@@ -147,3 +147,18 @@ def test_event_year_is_inferred_from_the_submission(spark):
     )
     got = [r.start[:10] for r in event_times(df).collect()]
     assert got == ["2022-01-15", "2021-03-15", "2021-04-15"]
+
+
+def test_display_strings_and_export_values(spark):
+    from caseflow.functions.text import export_value, full_name, title_case
+
+    rows = [("Ann", "Lee", "EASTBANK", 6.26), (None, "Kim", "mid city", None), ("Bo", None, None, float("nan"))]
+    df = spark.createDataFrame(rows, "f string, l string, b string, v double")
+    got = df.select(
+        full_name(F.col("f"), F.col("l")).alias("n"),
+        title_case(F.col("b")).alias("t"),
+        export_value(F.col("v"), F.format_number(F.col("v"), 1), na="-", nan="n/a").alias("e"),
+    ).collect()
+    assert [tuple(r) for r in got] == [("Ann Lee", "Eastbank", "6.3"), ("Kim", "Mid City", "-"), ("Bo", None, "n/a")]
+    inf = spark.createDataFrame([(float("inf"),), (float("-inf"),)], "v double")
+    assert [r[0] for r in inf.select(export_value(F.col("v"), F.lit("x"), neg_inf="-Inf", pos_inf="Inf")).collect()] == ["Inf", "-Inf"]

@@ -113,3 +113,50 @@ def test_csv_and_workbook_round_trip(spark):
     dec = {(r.path, r.row_pos): (r.format, r.header, r.cells) for r in decode_files(files).collect()}
     assert dec[("f.csv", 2)] == ("csv", rows[0], rows[2])
     assert dec[("g.xlsx", 1)] == ("xlsx", ["h1", "h2", "h3"], ["a", None, "c"])
+
+
+def test_named_sheet_skip_and_column_range(spark):
+    from caseflow.sources.landing import read_workbooks
+
+    buf = io.BytesIO()
+    sheet = (
+        '<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+        '<row r="1"><c r="A1" t="inlineStr"><is><t>title</t></is></c></row>'
+        '<row r="2"><c r="A2" t="inlineStr"><is><t>a</t></is></c><c r="B2" t="inlineStr"><is><t>b</t></is></c><c r="C2" t="inlineStr"><is><t>c</t></is></c></row>'
+        "</sheetData></worksheet>"
+    )
+    wb = (
+        '<?xml version="1.0" encoding="UTF-8"?><workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+        'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
+        '<sheet name="Other" sheetId="1" r:id="rId1"/><sheet name="Cases" sheetId="2" r:id="rId2"/></sheets></workbook>'
+    )
+    rels = (
+        '<?xml version="1.0" encoding="UTF-8"?><Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="rId1" Target="worksheets/sheet1.xml"/><Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>'
+    )
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", wb)
+        z.writestr("xl/_rels/workbook.xml.rels", rels)
+        z.writestr("xl/worksheets/sheet1.xml", sheet.replace(">a<", ">wrong<"))
+        z.writestr("xl/worksheets/sheet2.xml", sheet)
+    files = spark.createDataFrame([("w.xlsx", buf.getvalue())], "path string, content binary")
+    got = [(r.row_pos, r.cells) for r in read_workbooks(files, sheet="Cases", skip=1, columns=(1, 2)).collect()]
+    assert got == [(1, ["b", "c"])]
+
+
+def test_conform_schema(spark):
+    from caseflow.sources.sheets import conform_schema
+
+    df = spark.createDataFrame([("1", "x", "new")], "id string, status string, extra string")
+    assert conform_schema(df, ["id", "phone", "status"]).columns == ["id", "phone", "status"]
+    assert conform_schema(df, ["id", "phone"], keep_new=True).columns == ["id", "phone", "status", "extra"]
+
+
+def test_replace_partners_swaps_changed_responses_only(spark):
+    from caseflow.plans.outreach import replace_partners
+
+    old = spark.createDataFrame([("r1", "P"), ("r1", "Q"), ("r2", "Z")], "response_id string, partner string")
+    fresh = spark.createDataFrame([("r1", "Q")], "response_id string, partner string")
+    changed = spark.createDataFrame([("r1",), ("r3",)], "response_id string")
+    got = sorted(map(tuple, replace_partners(old, fresh, changed).collect()))
+    assert got == [("r1", "Q"), ("r2", "Z")]
