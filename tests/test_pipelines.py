@@ -57,7 +57,7 @@ def test_bulk_duplicates_pass_and_later_individual_is_refused(spark):
 
 
 def _replay_intake(subs, uploads, passed):
-    """Sequential reference: one submission at a time, as a single-threaded handler would."""
+    """Sequential replay: one submission at a time, as a single-threaded handler would."""
     users, refused, seen = [], [], {}
     for s in sorted(subs, key=lambda r: (r["submitted_at"], r["submission_id"])):
         if s["kind"] == "bulk":
