@@ -80,3 +80,17 @@ def lineage_cut(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def clustered_write(df: DataFrame, partition_by: list[str], split_by: list[str], mode: str = "overwrite"):
+    """A writer partitioned by ``partition_by`` whose rows are first range-clustered.
+
+    Rows are range-partitioned on (partition columns, ``split_by``): a small partition value
+    lands in one task, so its folder gets one file rather than one per task, while a value
+    holding many rows is split across several tasks. The partition count is explicit, so
+    adaptive execution keeps the write parallel instead of coalescing a small input into a
+    single writing task. Meant for partition keys with many values (slots, days of many
+    years); a handful of values is better written unclustered.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *partition_by, *split_by).write.mode(mode).partitionBy(*partition_by)

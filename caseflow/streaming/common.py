@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caseflow.session import checkpoint_dir
+from caseflow.session import checkpoint_dir, clustered_write
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -41,11 +41,11 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/runs/{job}-{uuid.uuid4().hex}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+def write_batch(
+    df: DataFrame, table: str, batch_id: int, partition_by: list[str] | None = None, split_by: list[str] | None = None
+) -> None:
     if partition_by:
-        # Cluster rows by the partition columns so each partition folder gets one file
-        # per task rather than one per task and partition.
-        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table}/batch={batch_id}")
+        clustered_write(df, partition_by, split_by or []).parquet(f"{table}/batch={batch_id}")
     else:
         df.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 

@@ -27,8 +27,8 @@ def start(spark: SparkSession, submissions: DataFrame, sheet_rows: DataFrame, ou
         issued = prior.agg(F.count(F.lit(1))).collect()[0][0]
         fresh = batch.join(prior.select("submission_id"), "submission_id", "left_anti")
         roster = rosters(fresh, sheet_rows, id_offset=issued)
-        write_batch(roster, roster_t, batch_id, partition_by=["slot"])
-        log = roster.select("signup_id", "submission_id", "submitted_at", "email", "slot", F.lit("pending").alias("status"))
+        write_batch(roster, roster_t, batch_id, partition_by=["slot"], split_by=["signup_id"])
+        log = roster.select("signup_id", "submission_id", "submitted_at", "email", "slot", "link", F.lit("pending").alias("status"))
         write_batch(log, log_t, batch_id)
 
     stream = submissions.filter(F.col("form") == "training_signup")
@@ -41,8 +41,16 @@ def roster_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_all(spark, f"{out_dir}/rosters", ROSTER_SCHEMA)
 
 
+LOG_SCHEMA = "signup_id string, submission_id bigint, submitted_at timestamp, email string, slot string, link string, status string"
+
+
+def log_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per sign-up appended; not partitioned, so reading it back lists few files."""
+    return read_all(spark, f"{out_dir}/log", LOG_SCHEMA)
+
+
 def run_training_signup_stream(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "training-signup")
     sheets = spark.read.parquet(f"{root.rstrip('/')}/sheet_rows.parquet")
     await_done(start(spark, table_stream(spark, root, "form_submissions"), sheets, out))
-    return roster_table(spark, out).select("slot", "signup_id", "submission_id", "email", "link")
+    return log_table(spark, out).select("slot", "signup_id", "submission_id", "email", "link")
