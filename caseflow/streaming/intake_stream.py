@@ -29,7 +29,8 @@ def start(spark: SparkSession, submissions: DataFrame, upload_rows: DataFrame, s
 
     def process(batch: DataFrame, batch_id: int) -> None:
         done = read_before(spark, done_t, batch_id, PROCESSED_SCHEMA)
-        requests = account_requests(batch).join(done, "submission_id", "left_anti")
+        # Several outputs read the batch's requests; keep them for the callback's duration.
+        requests = account_requests(batch).join(done, "submission_id", "left_anti").persist()
         prior = read_before(spark, users_t, batch_id, USERS_SCHEMA)
         last_uid = prior.agg(F.max(F.substring("uid", 3, 20).cast("long"))).collect()[0][0] or 0
         issued = prior.groupBy("day").agg(F.countDistinct("submission_id").alias("batches_before"))
@@ -39,6 +40,7 @@ def start(spark: SparkSession, submissions: DataFrame, upload_rows: DataFrame, s
         write_batch(run.log(), log_t, batch_id)
         write_batch(run.register().select("day", "submissions", "users"), counts_t, batch_id)
         write_batch(requests.select("submission_id"), done_t, batch_id)
+        requests.unpersist()
 
     stream = submissions.filter(F.col("form") == "account_request")
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out_dir}/checkpoint")

@@ -51,6 +51,9 @@ def start(spark: SparkSession, submissions: DataFrame, out_dir: str, trigger_now
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
+        # Two outputs read the micro-batch; keep it so the state function runs once per batch
+        # (a lost cached block is recomputed from the same state version).
+        batch = batch.persist()
         before = read_before(spark, events_t, batch_id, EVENT_SCHEMA)
         # Only the newest committed version of each response counts.
         current = before.groupBy("response_id").agg(
@@ -62,6 +65,7 @@ def start(spark: SparkSession, submissions: DataFrame, out_dir: str, trigger_now
             "response_id", F.explode(F.array_distinct("partners")).alias("partner"), "title", "borough", "start"
         )
         partners.write.mode("overwrite").parquet(f"{partners_t}/batch={batch_id}")
+        batch.unpersist()
 
     writer = updates.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if trigger_now else writer

@@ -26,10 +26,12 @@ def start(spark: SparkSession, submissions: DataFrame, sheet_rows: DataFrame, ou
         prior = read_before(spark, roster_t, batch_id, ROSTER_SCHEMA)
         issued = prior.agg(F.count(F.lit(1))).collect()[0][0]
         fresh = batch.join(prior.select("submission_id"), "submission_id", "left_anti")
-        roster = rosters(fresh, sheet_rows, id_offset=issued)
+        # The roster feeds two outputs; keep it so it is numbered once per batch.
+        roster = rosters(fresh, sheet_rows, id_offset=issued).persist()
         write_batch(roster, roster_t, batch_id, partition_by=["slot"], split_by=["signup_id"])
         log = roster.select("signup_id", "submission_id", "submitted_at", "email", "slot", "link", F.lit("pending").alias("status"))
         write_batch(log, log_t, batch_id)
+        roster.unpersist()
 
     stream = submissions.filter(F.col("form") == "training_signup")
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out_dir}/checkpoint")
