@@ -230,3 +230,23 @@ def test_backfill_spreads_to_every_row_of_a_person(spark):
     sheets = spark.createDataFrame(sheet("zip_boroughs", [["ZIP", "Borough"], ["10065", "Manhattan"], ["11201", "Brooklyn"]]), SHEET_SCHEMA)
     got = sorted((r.id or "", r.zip, r.borough) for r in borough_backfill(cohort, sheets).collect())
     assert got == [("", "10065", ""), ("p1", "10065", "Manhattan"), ("p1", "11201", "Manhattan"), ("p2", "99999", None)]
+
+
+def test_html_elements_typed_and_ordered(spark):
+    # A made-up page for the test: scripts and comments are dropped, blocks kept in order.
+    html = (
+        "<html><head><script>var t='<p>no</p>';</script><style>p{}</style></head><body>"
+        "<h2 class='x'>Site Visit &amp; Referral</h2><!-- <p>hidden</p> -->"
+        "<p>Field Name: Visit<br>Type: Date</p><hr/>"
+        "<table><tr><th>Object</th><th>Field Name</th></tr><tr><td>Visit</td><td>When</td></tr></table>"
+        "<ul><li>API Name: Visit__c</li></ul></body></html>"
+    )
+    pages = spark.createDataFrame([(7, "https://example.org/p", html)], "page_id long, url string, html string")
+    got = [(r.pos, r.kind, r.text, r.heading_level, r.cells) for r in dictionary.html_elements(pages).orderBy("pos").collect()]
+    assert got == [
+        (0, "heading", "Site Visit & Referral", 2, None),
+        (1, "paragraph", "Field Name: Visit\nType: Date", None, None),
+        (2, "rule", "", None, None),
+        (3, "table", None, None, [["Object", "Field Name"], ["Visit", "When"]]),
+        (4, "list_item", "API Name: Visit__c", None, None),
+    ]
