@@ -169,3 +169,53 @@ def test_unseen_files_and_load_summary(spark, data_dir, files):
         assert s.rows_read == len(recs) - 1
         assert s.loaded == per_file.get(name, 0)
         assert s.rows_read == s.dropped_duplicate + s.dropped_blank_result + s.dropped_blank_date + s.dropped_unmapped + s.loaded
+
+
+def _month(text):
+    head = (text or "")[:10]
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", head):
+        return None
+    try:
+        return dt.date.fromisoformat(head).strftime("%b")
+    except ValueError:
+        return None
+
+
+def test_field_qc_report(spark, data_dir, files):
+    latest, fields = {}, []
+    for f in files:
+        name = f["path"].rsplit("/", 1)[-1]
+        m = re.fullmatch(r"case_record_(\d{4}-\d{2}-\d{2})\.csv", name)
+        if not (f["path"].startswith("extracts/") and m):
+            continue
+        recs = records(f["content"])
+        file_key = (dt.date.fromisoformat(m[1]), f["path"])
+        fields += [h for h in recs[0] if h not in fields]
+        for pos, row in enumerate(recs[1:], start=1):
+            rec = {h: (row[i] if i < len(row) else None) for i, h in enumerate(recs[0])}
+            key = (*file_key, pos)
+            if rec.get("id") is not None and (rec["id"] not in latest or latest[rec["id"]][0] < key):
+                latest[rec["id"]] = (key, rec)
+    measured = [f for f in fields if f not in ("id", "last_modified_date")]
+
+    def count(rows, cols):
+        out = {}
+        for rec in rows:
+            month = _month(rec.get("last_modified_date"))
+            for c in cols:
+                v = rec.get(c)
+                pop = v is not None and v.strip() != ""
+                for p in ["Overall"] + ([month] if month else []):
+                    out[(c, p)] = out.get((c, p), 0) + int(pop)
+        return out
+
+    ext = count([rec for _, rec in latest.values()], measured)
+    wh_rows = [r for r in pq.read_table(f"{data_dir}/sf0.01/warehouse_records.parquet").to_pylist()
+               if _month(r["last_modified_date"]) is not None and r["last_modified_date"][:10] >= "2021-01-04"]
+    wh_cols = [c for c in wh_rows[0] if c not in ("id", "last_modified_date")] if wh_rows else []
+    sql = count(wh_rows, wh_cols)
+    periods = {p for _, p in ext} | {p for _, p in sql} | {"Overall"}
+    expected = {(f, p): (ext.get((f, p), 0), sql.get((f, p), 0)) for f in measured for p in periods}
+    got = {(r.field_name, r.period): (r.extract, r.sql) for r in field_qc.run_field_qc_report(spark, f"{data_dir}/sf0.01").collect()}
+    assert got == expected
+    assert all(r.variance == r.extract - r.sql for r in field_qc.run_completeness_variance(spark, f"{data_dir}/sf0.01").collect())
