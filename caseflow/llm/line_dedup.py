@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.llm.other_columns import pack, unpack
 from caseflow.session import lineage_cut
 
 WHITE = " \t\n\x0b\f\r"
@@ -59,7 +60,7 @@ def drop_shared_lines(docs: DataFrame, least_docs: int = 5, least_chars: int = 4
     text is one empty line. Rows with the same ``doc_id``
     count as one document. A null text with nothing to drop stays null.
     """
-    docs = docs.withColumn("_text", F.xxhash64("text"))
+    given, docs = docs, pack(docs, "doc_id", "text").withColumn("_text", F.xxhash64("text"))
     lines = docs.select("doc_id", "_text", F.posexplode(_lines()).alias("place", "line")).where(F.char_length("line") >= least_chars)
     lines = lines.withColumn("line", F.btrim("line", F.lit(WHITE))).where(F.char_length("line") >= least_chars)
     lines = lineage_cut(lines.withColumn("line", F.xxhash64(_small("line"))))
@@ -75,7 +76,8 @@ def drop_shared_lines(docs: DataFrame, least_docs: int = 5, least_chars: int = 4
     kept = docs.join(lineage_cut(drops), ["doc_id", "_text"], "left").withColumn("n_lines", F.size(_lines()).cast("long"))
     kept = kept.withColumn("n_dropped", F.coalesce(F.array_size("_drops"), F.lit(0)).cast("long"))
     stays = F.array_join(F.filter(_lines(), lambda _, place: ~F.array_contains("_drops", place)), "\n")
-    return kept.withColumn("text", F.when(F.col("n_dropped") > 0, stays).otherwise(F.col("text"))).select(*docs.drop("_text").columns, "n_lines", "n_dropped")
+    kept = kept.withColumn("text", F.when(F.col("n_dropped") > 0, stays).otherwise(F.col("text")))
+    return unpack(kept, given, ("doc_id", "text"), "n_lines", "n_dropped")
 
 
 def line_report(docs: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     scan = F.pandas_udf(_scan_all, "array<struct<kind string, start int, end int>>")
-    return docs.select(*(c for c in docs.columns if c != "text"), scan(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("secrets"))
+    return docs.select(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", "secrets")), scan(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("secrets"))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

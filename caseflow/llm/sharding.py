@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.llm.other_columns import pack, unpack
 from caseflow.llm.running_totals import with_total_before
 from caseflow.session import lineage_cut
 
@@ -75,7 +76,7 @@ def cut_evenly(sizes: list[int], shards: int) -> list[int]:
 
 def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """All columns of ``docs`` with ``shard`` and ``slot``. A null text counts as an empty one."""
-    return to_shards(_sized(docs), shards).drop("size", "text_hash")
+    return unpack(to_shards(_sized(pack(docs, "doc_id", "text")), shards), docs, ("doc_id", "text"), "shard", "slot")
 
 
 def shard_report(docs: DataFrame) -> DataFrame:

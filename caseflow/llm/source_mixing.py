@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseflow.llm.other_columns import pack, unpack
 from caseflow.llm.running_totals import with_total_before
 from caseflow.operators.lookup import bounded_broadcast
 from caseflow.session import lineage_cut
@@ -24,6 +25,7 @@ MAX_SLOTS = 1 << 16
 MAX_PASSES = 3
 #: Parts into which a source's documents are dealt for shuffling.
 CELLS = 1024
+ADDED = ("size", "source_size", "target", "pieces", "taken")
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
@@ -35,6 +37,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     ``target`` (words the source should give), ``pieces`` (``at``: place in the mix, ``first`` and
     ``last``: the words taken, the last exclusive) and ``taken`` (words in all pieces). Reruns agree.
     """
+    given, docs = docs, pack(docs, "doc_id", "source", "text")
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
     docs = lineage_cut(docs.withColumn("size", F.coalesce(words, F.lit(0)).cast("long")))
     sources = bounded_broadcast(_schedule(docs))
@@ -54,7 +57,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     )
     placed = placed.withColumn("pieces", F.when(F.col("size") > 0, pieces).otherwise(F.expr("filter(array(named_struct('at', 0D, 'first', 0L, 'last', 0L)), p -> false)")))
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, p: total + p.last - p.first)
-    return placed.withColumn("taken", taken).drop("_number", "_cell", "_order", "_start", "_block", "_give", "_slots")
+    return unpack(placed.withColumn("taken", taken), given, ("doc_id", "source", "text"), *ADDED)
 
 
 def mixing_report(docs: DataFrame) -> DataFrame:
@@ -65,8 +68,8 @@ def mixing_report(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """Each document as often as the mix takes it, to the nearest whole number, with its own columns."""
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.greatest("size", F.lit(1)))).otherwise(0).cast("int")
-    mixed = mix_sources(docs).withColumn("_times", times).where("_times > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    mixed = mix_sources(pack(docs, "doc_id", "source", "text")).withColumn("_times", times).where("_times > 0")
+    return unpack(mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))), docs, ("doc_id", "source", "text"))
 
 
 def _schedule(docs: DataFrame) -> DataFrame:
