@@ -23,20 +23,6 @@ from caseflow.session import lineage_cut
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
-# Largest group a window may process in one task. Beyond it, groups are split by range.
-GROUP_ROWS_PER_TASK = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Row count of the largest key group (a partial aggregation reading only the keys)."""
-    top = df.groupBy(*keys).count().agg(F.max("count")).collect()[0][0]
-    return int(top or 0)
-
-
-def fits_one_task(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
-    """Whether every key group is small enough for a per-group window."""
-    return largest_group(df, keys) <= (GROUP_ROWS_PER_TASK if limit is None else limit)
-
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -56,18 +42,8 @@ def ordered_index(
     ``order``, have the flag set. Within a partition that is a running sum over a window
     per partition (partitions are balanced by the range split), offset by the flag totals
     of the partitions before it.
-
-    Inputs small enough for one task are numbered by a single window instead.
     """
     flags = [running] if isinstance(running, str) else list(running or [])
-    if df.count() <= GROUP_ROWS_PER_TASK:
-        w = Window.orderBy(*_cols(order))
-        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        cols = [F.row_number().over(w).cast("long").alias(name)]
-        for f in flags:
-            label = f"{name}_run" if isinstance(running, str) else f"{name}_run_{f}"
-            cols.append(F.sum(F.col(f).cast("long")).over(upto).alias(label))
-        return df.select("*", *cols)
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = _cols(order)
@@ -105,14 +81,10 @@ def rank_within(
 ) -> DataFrame:
     """Add ``name``: 1-based position within each key group by ``order`` (gap-free per group).
 
-    When every group fits one task this is ``row_number`` over a window per group.
-    Otherwise rows are numbered globally on (keys, order) and offset by each group's first
-    position; the per-group minimum is a partial aggregation, so a hot group is never
-    gathered in one task.
+    Rows are numbered globally on (keys, order) and offset by each group's first position;
+    the per-group minimum is a partial aggregation, so a hot group is never gathered in one
+    task.
     """
-    if not keep_index and fits_one_task(df, keys):
-        w = Window.partitionBy(*keys).orderBy(*_cols(order))
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
     numbered = ordered_index(df, [*keys, *order], index_name)
     firsts = numbered.groupBy(*keys).agg(F.min(index_name).alias("_first"))
     firsts = firsts.withColumnsRenamed({k: f"_k_{k}" for k in keys})
@@ -148,16 +120,8 @@ def sequence_in_group(
 ) -> DataFrame:
     """Position within each key group plus columns of the previous row of the group.
 
-    Windows (``row_number``, ``lag``) when every group fits one task; otherwise the
-    range-partitioned numbering and an equi-join on the index, which split a hot group.
+    The range-partitioned numbering and an equi-join on the index split a hot group.
     """
-    if fits_one_task(df, keys):
-        w = Window.partitionBy(*keys).orderBy(*_cols(order))
-        return df.select(
-            "*",
-            F.row_number().over(w).cast("long").alias(name),
-            *[F.lag(c).over(w).alias(f"{prefix}{c}") for c in carry],
-        )
     numbered = rank_within(df, keys, order, name, index_name="_gidx", keep_index=True)
     return previous_in_group(numbered, keys, "_gidx", carry, prefix).drop("_gidx")
 

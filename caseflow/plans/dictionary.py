@@ -20,9 +20,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from caseflow.operators.ids import fits_one_task, ordered_index, rank_all
+from caseflow.operators.ids import ordered_index, rank_all
 from caseflow.operators.lookup import bounded_broadcast, first_by_key
 from caseflow.sources.sheets import sheet_table
 from caseflow.sources.tables import Tables
@@ -53,10 +52,12 @@ def is_heading(kind: Column, level: Column, font_size: Column, text: Column) ->
     return F.coalesce(styled, F.lit(False)) | F.coalesce(large, F.lit(False))
 
 
-def _segments_by_running_counts(elements: DataFrame) -> DataFrame:
-    """Segment tagging for documents too long for one task.
+def elements_in_segments(elements: DataFrame) -> DataFrame:
+    """Every element with its segment number (rules counted so far) and the segment's heading.
 
-    Elements are numbered over (doc_id, pos) with running counts of rules and headings
+    Segment k holds the elements after the k-th rule; elements before the first rule have
+    segment 0. ``seg_heading`` is the text of the last heading before the segment's opening
+    rule, NULL if that heading has none. Elements are numbered over (doc_id, pos) with running counts of rules and headings
     (:func:`ordered_index`), so a very long document is split across tasks. A document's
     counts start from its first element's; the heading at a rule is the heading whose
     running number equals the rule's, found by an equi-join.
@@ -91,40 +92,6 @@ def _segments_by_running_counts(elements: DataFrame) -> DataFrame:
     return out.select(*elements.columns, "segment", "_is_rule", "seg_heading")
 
 
-def _segments_by_windows(elements: DataFrame) -> DataFrame:
-    """The same tagging with windows per document (every document fits one task)."""
-    e = elements.dropDuplicates(["doc_id", "pos"])
-    doc_order = Window.partitionBy("doc_id").orderBy("pos")
-    upto = doc_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = doc_order.rowsBetween(Window.unboundedPreceding, -1)
-    heading_text = F.when(
-        is_heading(F.col("kind"), F.col("heading_level"), F.col("font_size"), F.col("text")), _trim(F.col("text"))
-    )
-    tagged = e.withColumns(
-        {
-            "segment": F.sum((F.col("kind") == "rule").cast("int")).over(upto).cast("int"),
-            "_is_rule": F.col("kind") == "rule",
-            "_last_heading": F.last(heading_text, ignorenulls=True).over(before),
-        }
-    )
-    opening = F.max(F.when(F.col("_is_rule"), F.struct(F.lit(1).alias("o"), F.col("_last_heading").alias("h")))).over(
-        Window.partitionBy("doc_id", "segment")
-    )
-    return tagged.withColumn("seg_heading", opening["h"]).select(*elements.columns, "segment", "_is_rule", "seg_heading")
-
-
-def elements_in_segments(elements: DataFrame) -> DataFrame:
-    """Every element with its segment number (rules counted so far) and heading flag.
-
-    Segment k holds the elements after the k-th rule; elements before the first rule
-    have segment 0. ``seg_heading`` is the heading in force at the segment's opening rule.
-    Windows per document when every document fits one task, running counts otherwise.
-    """
-    if fits_one_task(elements, ["doc_id"]):
-        return _segments_by_windows(elements)
-    return _segments_by_running_counts(elements)
-
-
 def document_segments(elements: DataFrame, tagged: DataFrame | None = None) -> DataFrame:
     """One row per non-empty segment: doc_id, segment, heading, first/last position, size."""
     tagged = tagged if tagged is not None else elements_in_segments(elements)

@@ -50,7 +50,12 @@ def _clean_header() -> Column:
 
 def extract_rows(files: DataFrame) -> tuple[DataFrame, list[str]]:
     """Data rows of all extracts (path, file_date, row_pos, header, cells) and the union of
-    their fields in first-seen order (files by date, then path)."""
+    their fields in first-seen order (files by date, then path).
+
+    Column names don't depend on case here, so a field whose name differs from an earlier one
+    in case alone gets a number: ``Status``, ``status_2``. Without files the fields are the key
+    and the modification date.
+    """
     decoded = decode_files(files.select("path", "content"))
     rows = data_rows(decoded).withColumn("header", _clean_header())
     dates = files.select(F.col("path").alias("_p"), "file_date")
@@ -63,12 +68,15 @@ def extract_rows(files: DataFrame) -> tuple[DataFrame, list[str]]:
         .orderBy(F.col("file_date").asc_nulls_last(), "path")
         .collect()
     )
-    fields: list[str] = []
-    for h in headers:
-        for name in h.header or []:
-            if name is not None and name not in fields:
-                fields.append(name)
-    return rows, fields
+    labels: dict[str, str] = {}
+    for name in (name for h in headers for name in h.header or [] if name is not None):
+        if name not in labels:
+            alike = sum(known.lower() == name.lower() for known in labels)
+            labels[name] = f"{name}_{alike + 1}" if alike else name
+    renamed = [F.lit(x) for name, label in labels.items() if label != name for x in (name, label)]
+    if renamed:
+        rows = rows.withColumn("header", F.transform("header", lambda x: F.coalesce(F.try_element_at(F.create_map(*renamed), x), x)))
+    return rows, list(labels.values()) or [KEY, MODIFIED]
 
 
 def snapshot(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -89,27 +97,32 @@ def snapshot(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 def completeness(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Populated count per field and period ('Overall' and each month present).
 
-    Each row is unpivoted to its fields and to both of its periods (its month, when the
-    date parses, and Overall), then counted in one aggregation. Every field gets an
-    Overall row even when the table is empty.
+    One aggregation by month counts all fields side by side; its few rows are then unpivoted,
+    and summed once more for Overall. Every field gets an Overall row even when the table is
+    empty.
     """
     spark = df.sparkSession
     if not fields:
         return spark.createDataFrame([], "field_name string, period string, populated bigint")
     month = month_abbrev(F.col(MODIFIED)) if MODIFIED in df.columns else F.lit(None).cast("string")
-    cells = F.array(*[F.struct(F.lit(f).alias("f"), is_populated(F.col(f).cast("string")).alias("p")) for f in fields])
-    periods = F.filter(F.array(F.lit(OVERALL), month), lambda x: x.isNotNull())
-    long = df.select(F.explode(cells).alias("c"), F.explode(periods).alias("period"))
-    counted = long.groupBy(F.col("c.f").alias("field_name"), "period").agg(F.count_if(F.col("c.p")).alias("populated"))
+    counts = [F.count_if(is_populated(F.col(f).cast("string"))).alias(f"_n{i}") for i, f in enumerate(fields)]
+    by_month = df.groupBy(month.alias("_month")).agg(*counts)
+    cells = F.array(*[F.struct(F.lit(f).alias("f"), F.col(f"_n{i}").alias("n")) for i, f in enumerate(fields)])
+    periods = F.filter(F.array(F.lit(OVERALL), "_month"), lambda x: x.isNotNull())
+    long = by_month.withColumn("c", F.explode(cells)).withColumn("period", F.explode(periods))
+    counted = long.select(F.col("c.f").alias("field_name"), "period", F.col("c.n").alias("populated"))
     zeros = spark.createDataFrame([(f, OVERALL, 0) for f in fields], "field_name string, period string, populated bigint")
     return counted.unionByName(zeros).groupBy("field_name", "period").agg(F.sum("populated").cast("long").alias("populated"))
 
 
 def warehouse_rows(warehouse: DataFrame, start: str = WAREHOUSE_START) -> DataFrame:
-    """Warehouse rows whose modification date (first ten characters) is on or after ``start``."""
+    """Warehouse rows whose modification date (first ten characters) is on or after ``start``.
+
+    The comparison as text is weaker but reaches the Parquet scan.
+    """
     head = F.substring(MODIFIED, 1, 10)
     d = F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
-    return warehouse.filter(d >= F.lit(start).cast("date"))
+    return warehouse.filter((F.col(MODIFIED) >= start) & (d >= F.lit(start).cast("date")))
 
 
 def reconcile(extract: DataFrame, sql: DataFrame, fields: Sequence[str], table: str = TABLE) -> DataFrame:

@@ -85,6 +85,7 @@ class Intake:
     def __init__(self, requests: DataFrame, upload_rows: DataFrame, sheet_rows: DataFrame,
                  uid_offset: int = 0, batch_offsets: DataFrame | None = None, prior_users: DataFrame | None = None):
         self.requests = requests
+        self.prior_users = prior_users
         # Small per-request tables are written once, so the several outputs read them
         # instead of recomputing the validation and the first-holder reduction.
         self.validation = lineage_cut(upload_validation(requests, upload_rows, sheet_rows))
@@ -157,13 +158,19 @@ class Intake:
         e-mail, bulk users before a request = its position in the e-mail minus the refused
         rows up to it. No e-mail group is gathered in one task.
         """
-        order = ["submitted_at", "submission_id", "seq"]
-        accepted = self.users_full.filter(F.col("email").isNotNull())
+        order = ["_epoch", "submitted_at", "submission_id", "seq"]
+        columns = ["email", "submitted_at", "submission_id", "seq", "uid", "requester_email", "_bulk"]
+        accepted = self.users_full.select(*columns, F.lit(1).alias("_epoch"))
+        if self.prior_users is not None:
+            # Users of earlier runs come before all requests of this one, each counted by itself.
+            unknown = {"seq": F.lit(0).cast("long"), "requester_email": F.lit(None).cast("string"), "_bulk": F.lit(True), "_epoch": F.lit(0)}
+            accepted = accepted.unionByName(self.prior_users.withColumns(unknown).select(*columns, "_epoch"))
+        accepted = accepted.filter(F.col("email").isNotNull())
         first = accepted.groupBy("email").agg(
             F.min(F.struct(*order, "uid", "requester_email", "_bulk")).alias("_f")
         )
         bulk_acc = accepted.filter("_bulk").select("email", *order, F.lit(None).cast("long").alias("_req"), F.lit(0).alias("_ref"))
-        refused = self.refused.filter(F.col("email").isNotNull()).select(
+        refused = self.refused.filter(F.col("email").isNotNull()).withColumn("_epoch", F.lit(1)).select(
             "email", *order, F.col("submission_id").alias("_req"), F.lit(1).alias("_ref")
         )
         numbered = ordered_index(bulk_acc.unionByName(refused), ["email", *order], "_i", running="_ref")
@@ -259,12 +266,26 @@ class Intake:
         return lg.select("submission_id", F.col("requester_email").alias("recipient"), kind.alias("kind"), subject.alias("subject"), body.alias("body"))
 
 
-def write_intake(intake: Intake, out_dir: str) -> None:
-    """Users partitioned by day, plus the register, log and outbox tables."""
-    intake.users().write.mode("append").partitionBy("day").parquet(f"{out_dir}/users")
-    intake.register().write.mode("overwrite").parquet(f"{out_dir}/register")
-    intake.log().write.mode("append").parquet(f"{out_dir}/log")
-    intake.outbox().write.mode("append").parquet(f"{out_dir}/outbox")
+def write_intake(intake: Intake, out_dir: str, run: str) -> None:
+    """Write a run's users (by day), register, log and outbox, each to the run's own folder.
+
+    Writing a run again replaces its rows and leaves those of other runs alone.
+    """
+    intake.users().write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/users/run={run}")
+    intake.register().write.mode("overwrite").parquet(f"{out_dir}/register/run={run}")
+    intake.log().write.mode("overwrite").parquet(f"{out_dir}/log/run={run}")
+    intake.outbox().write.mode("overwrite").parquet(f"{out_dir}/outbox/run={run}")
+
+
+def read_register(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The daily register over all runs written to ``out_dir``."""
+    runs = spark.read.parquet(f"{out_dir}/register")
+    accepted = F.max(F.when(F.col("submissions") > 0, F.col("last_submit")))
+    return runs.groupBy("day").agg(
+        F.coalesce(accepted, F.min("last_submit")).alias("last_submit"),
+        F.sum("submissions").alias("submissions"),
+        F.sum("users").alias("users"),
+    )
 
 
 # ---------------------------------------------------------------------------

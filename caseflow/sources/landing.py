@@ -43,6 +43,7 @@ def csv_records(content: bytes) -> Iterator[list[str | None]]:
     text = content.decode("utf-8", errors="replace")
     if text.startswith(BOM):
         text = text[1:]
+    csv.field_size_limit(2**31 - 1)  # the module's own limit would refuse a long note
     for rec in csv.reader(io.StringIO(text, newline="")):
         if not rec:
             continue

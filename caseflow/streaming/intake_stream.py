@@ -53,18 +53,20 @@ def users_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_day_counters(spark: SparkSession, out_dir: str, trigger_now: bool = True):
-    """Running per-business-day totals over the per-batch counts, kept as a complete-mode aggregate."""
+    """Running per-business-day totals over the counts of all intake batches.
+
+    New counts start an update, which sums what each batch's folder holds then. A batch that is
+    written again replaces its folder, so it is never counted twice.
+    """
     counts = spark.readStream.schema(COUNTS_SCHEMA).parquet(f"{out_dir}/day_counts/batch=*")
-    totals = counts.groupBy("day").agg(
-        F.sum("submissions").cast("long").alias("submissions"), F.sum("users").cast("long").alias("users")
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/day_totals")
+        totals = read_all(spark, f"{out_dir}/day_counts", COUNTS_SCHEMA).groupBy("day").agg(
+            F.sum("submissions").cast("long").alias("submissions"), F.sum("users").cast("long").alias("users")
+        )
+        totals.write.mode("overwrite").parquet(f"{out_dir}/day_totals")
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option(
-        "checkpointLocation", f"{out_dir}/checkpoint_totals"
-    )
+    writer = counts.writeStream.foreachBatch(publish).option("checkpointLocation", f"{out_dir}/checkpoint_totals")
     writer = writer.trigger(availableNow=True) if trigger_now else writer
     return writer.start()
 

@@ -1,8 +1,9 @@
-"""The split (hot-group) plans give the same results as the per-group window plans."""
+"""Numbering and segments over range partitions equal plain windows and a plain reading of the rows."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-import caseflow.operators.ids as ids
+from caseflow.operators.ids import ordered_index, rank_within, sequence_in_group
 from caseflow.plans import dictionary, outreach
 from caseflow.sources.tables import Tables
 
@@ -11,34 +12,62 @@ def collect(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_document_segments_split_equals_windows(spark, data_dir, monkeypatch):
+def segments_by_reading(elements):
+    """Go through each document from top to bottom."""
+    rows = {(r.doc_id, r.pos): r for r in elements.collect()}
+    found, doc, segment, heading, opening = {}, None, 0, None, None
+    for (doc_id, pos), r in sorted(rows.items()):
+        if doc_id != doc:
+            doc, segment, heading, opening = doc_id, 0, None, None
+        text = (r.text or "").strip()
+        if r.kind == "rule":
+            segment, opening = segment + 1, heading
+        elif segment:
+            found.setdefault((doc_id, segment), [opening, pos, pos, 0])
+            found[doc_id, segment][2] = pos
+            found[doc_id, segment][3] += 1
+        if (r.kind == "heading" and r.heading_level == 1) or ((r.font_size or 0) > 12 and text):
+            heading = None if r.text is None else text
+    return sorted((*key, *values) for key, values in found.items())
+
+
+def test_document_segments_equal_a_plain_reading(spark, data_dir):
     el = Tables(spark, f"{data_dir}/sf0.001").doc_elements
     cols = ["doc_id", "segment", "heading", "first_pos", "last_pos", "n_elements"]
-    by_window = collect(dictionary.document_segments(el), cols)
-    monkeypatch.setattr(ids, "GROUP_ROWS_PER_TASK", 0)
-    assert collect(dictionary.document_segments(el), cols) == by_window
+    assert sorted(collect(dictionary.document_segments(el), cols), key=str) == sorted(segments_by_reading(el), key=str)
+
 
+def test_a_heading_without_text_is_still_the_last_heading(spark):
+    rows = [(1, 1, "heading", "Old", 1), (1, 2, "heading", None, 1), (1, 3, "rule", None, None), (1, 4, "paragraph", "a: b", None)]
+    el = spark.createDataFrame(rows, "doc_id long, pos int, kind string, text string, heading_level int").withColumn("font_size", F.lit(None).cast("double"))
+    assert [r.heading for r in dictionary.document_segments(el).collect()] == [None]
 
-def test_event_actions_split_equals_windows(spark, data_dir, monkeypatch):
-    ch = outreach.changes(Tables(spark, f"{data_dir}/sf0.001").form_submissions)
-    cols = ["submission_id", "seq", "action", "prev_submission"]
-    by_window = collect(outreach.event_actions(ch), cols)
-    monkeypatch.setattr(ids, "GROUP_ROWS_PER_TASK", 0)
-    assert collect(outreach.event_actions(ch), cols) == by_window
 
+def test_event_sequence_equals_windows(spark, data_dir):
+    ch = outreach.changes(Tables(spark, f"{data_dir}/sf0.001").form_submissions).select("response_id", "submitted_at", "submission_id")
+    w = Window.partitionBy("response_id").orderBy("submitted_at", "submission_id")
+    by_window = ch.withColumn("seq", F.row_number().over(w)).withColumn("prev_submission_id", F.lag("submission_id").over(w))
+    cols = ["submission_id", "seq", "prev_submission_id"]
+    got = sequence_in_group(ch, ["response_id"], ["submitted_at", "submission_id"], "seq", ["submission_id"])
+    assert sorted(collect(got, cols), key=str) == sorted(collect(by_window, cols), key=str)
 
-def test_rank_within_split_equals_windows(spark, monkeypatch):
+
+def test_rank_within_equals_window(spark):
     rows = [("hot" if i % 3 else f"k{i % 7}", i % 11, i) for i in range(600)]
     df = spark.createDataFrame(rows, "k string, t int, id int")
-    by_window = collect(ids.rank_within(df, ["k"], ["t", "id"], "r"), ["id", "r"])
-    monkeypatch.setattr(ids, "GROUP_ROWS_PER_TASK", 0)
-    assert collect(ids.rank_within(df, ["k"], ["t", "id"], "r"), ["id", "r"]) == by_window
+    by_window = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("t", "id")))
+    assert collect(rank_within(df, ["k"], ["t", "id"], "r"), ["id", "r"]) == collect(by_window, ["id", "r"])
 
 
-def test_ordered_index_split_equals_window(spark, monkeypatch):
-    rows = [(i % 4, (i * 7) % 13, i % 2) for i in range(900)]
-    df = spark.createDataFrame(rows, "a int, b int, f int").withColumn("id", F.monotonically_increasing_id())
+def test_ordered_index_equals_window(spark):
+    rows = [(i % 4, (i * 7) % 13, i, i % 2) for i in range(900)]
+    df = spark.createDataFrame(rows, "a int, b int, id int, f int")
+    w = Window.orderBy("a", "b", "id")
+    by_window = df.withColumn("i", F.row_number().over(w)).withColumn("i_run", F.sum("f").over(w))
     cols = ["a", "b", "id", "i", "i_run"]
-    by_window = collect(ids.ordered_index(df, ["a", "b", "id"], "i", running="f"), cols)
-    monkeypatch.setattr(ids, "GROUP_ROWS_PER_TASK", 0)
-    assert collect(ids.ordered_index(df, ["a", "b", "id"], "i", running="f"), cols) == by_window
+    assert collect(ordered_index(df, ["a", "b", "id"], "i", running="f"), cols) == collect(by_window, cols)
+
+
+def test_ordered_index_of_no_rows(spark):
+    df = spark.createDataFrame([], "a int, f int")
+    assert ordered_index(df, ["a"], "i", running="f").collect() == []

@@ -22,7 +22,8 @@ def test_school_report_and_subset_folders(spark, data_dir, scratch):
 def test_intake_tables(spark, data_dir, scratch):
     t = Tables(spark, f"{data_dir}/sf0.001")
     run = intake.Intake(intake.account_requests(t.form_submissions), t.upload_rows, t.sheet_rows)
-    intake.write_intake(run, scratch)
+    intake.write_intake(run, scratch, "first")
+    intake.write_intake(run, scratch, "first")  # a repeated run replaces its own rows
     assert spark.read.parquet(f"{scratch}/users").count() == run.users().count()
     assert spark.read.parquet(f"{scratch}/register").count() == run.register().count()
     assert spark.read.parquet(f"{scratch}/log").count() == spark.read.parquet(f"{scratch}/outbox").count()
