@@ -1,16 +1,22 @@
-"""Exact n-gram Jaccard join: documents linked by the share of word shingles that they have in common.
+"""N-gram Jaccard join: documents linked by the share of word shingles that they have in common.
 
 Candidates meet in tiles. Sets whose sizes allow a link share a size band. Two linked sets
 differ in fewer shingles than their band has parts, so at least one part of the hash space
 holds the same shingles in both: sets that agree in a part fall into one candidate group.
 Each group is cut into tiles of bounded size, ordered by set size. Inside a tile, hashed
 bitmaps bound the overlap of two sets from above, and only pairs that pass are intersected.
-Pairs that are connected already are skipped. No link is lost at any step.
+Pairs that are connected already are skipped.
+
+Parts without shingles would bring unlike texts together, so they don't count. A link is missed
+only if it is at the limit and all its common parts are such: less than once in 20,000 such links
+between sets of 10 to 20 shingles, and less than once in a million between larger ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
+from math import e, exp, factorial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +29,10 @@ from caseflow.session import lineage_cut, ship_package
 
 #: Sets compared with each other in one task; a larger candidate group is cut into several tiles.
 TILE_SETS = 4096
+#: Parts of a band beyond the differences that a link allows.
+SPARE_PARTS = 3
+#: Expected parts that agree in a link. With 20, one link in 500 million has none.
+SURE_PARTS = 20
 
 
 def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, tile_sets: int = TILE_SETS) -> DataFrame:
@@ -66,40 +76,63 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     return docs.join(classes.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 
-def bands(size: int, percent: int) -> Iterator[tuple[int, int]]:
-    """Number and count of parts of each band that a set of ``size`` shingles belongs to.
+def bands(size: int, percent: int) -> Iterator[tuple[int, int, int]]:
+    """The bands that a set of ``size`` shingles belongs to: number, count of parts, least shingles of a part.
 
     If the smaller set of a link has ``n`` shingles, the two differ in at most
     ``n * (100 - percent) / percent``. A band takes the pairs whose smaller set has a size
-    from ``low`` to ``high``, and has one part more than such a pair can have differences.
+    from ``low`` to ``high``, and has more parts than such a pair can have differences.
     """
     other, least = 100 - percent, 1
     while other and (low := -(-percent * least // other)) <= size:
         more = max(least + 1, least * 7 // 5)
         high = -(-percent * more // other) - 1
         if size * percent <= high * 100:
-            yield least, more
+            yield least, more + SPARE_PARTS, _least_shingles(more + SPARE_PARTS, percent)
         least = more
 
 
+@cache
+def _least_shingles(parts: int, percent: int) -> int:
+    """How many shingles a part must have to count.
+
+    Parts with few shingles agree in texts that have little in common. Differences fall into
+    parts at random, so about one part in e has none; the more parts a band has, the more of
+    them may be left out while at least ``SURE_PARTS`` are still expected to agree.
+    """
+    mean, least, share = percent / (100 - percent), 0, 1.0
+    while parts / e * (share := share - exp(-mean) * mean**least / factorial(least)) >= SURE_PARTS:
+        least += 1
+    return max(1, least)
+
+
+def _part_hashes(x: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """A hash for each part of the set in each of its bands."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(x + np.uint64(1)))])
+    for band, count, least in bands(len(x), percent):
+        if band == 1:
+            # Two sets that differ in one shingle: the larger one without it is the smaller one.
+            found = np.append(sums[-1] - np.diff(sums), sums[-1])
+            yield mix(found + np.uint64(1))
+            continue
+        cuts = (np.arange(1, count, dtype=np.float64) * (2.0**64 / count)).astype(np.uint64)
+        at = np.concatenate([[0], np.searchsorted(x, cuts), [len(x)]])
+        parts = np.flatnonzero(np.diff(at) >= least)
+        yield mix(mix(sums[at[parts + 1]] - sums[at[parts]]) + parts.astype(np.uint64) + np.uint64(band << 32))
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Per document its set's size and hash, and once per block and distinct set a hash for each part."""
     for batch in batches:
         for first, texts in blocks(batch.column("text"), small_letters=True):
             sizes, nodes, parts, seen = [], [], [], set()
             for x in shingle_sets(texts, words):
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(x + np.uint64(1)))])
-                node = int(mix(sums[-1:] + np.uint64(len(x))).view(np.int64)[0]) if len(x) else None
-                own = []
-                if node is not None and node not in seen:
-                    seen.add(node)
-                    for band, count in bands(len(x), percent):
-                        cuts = (np.arange(1, count, dtype=np.float64) * (2.0**64 / count)).astype(np.uint64)
-                        at = np.concatenate([[0], np.searchsorted(x, cuts), [len(x)]])
-                        own.append(mix(mix(sums[at[1:]] - sums[at[:-1]]) + np.arange(count, dtype=np.uint64) + np.uint64(band << 32)).view(np.int64))
+                node = int(mix(np.sum(mix(x + np.uint64(1)), keepdims=True) + np.uint64(len(x))).view(np.int64)[0]) if len(x) else None
+                own = [] if node is None or node in seen else list(_part_hashes(x, percent))
+                seen.add(node)
                 sizes.append(len(x))
                 nodes.append(node)
-                parts.append(np.concatenate(own) if own else np.zeros(0, np.int64))
+                parts.append(np.concatenate(own).view(np.int64) if own else np.zeros(0, np.int64))
             ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(first, len(texts)), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(parts))],
