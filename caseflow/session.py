@@ -79,7 +79,15 @@ def lineage_cut(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    cut = spark.read.parquet(path)
+    cut._written_to = path
+    return cut
+
+
+def release(cut: DataFrame) -> None:
+    """Delete the table behind a DataFrame that ``lineage_cut`` returned, once nothing reads it any more."""
+    path = cut.sparkSession._jvm.org.apache.hadoop.fs.Path(cut._written_to)
+    path.getFileSystem(cut.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def clustered_write(df: DataFrame, partition_by: list[str], split_by: list[str], mode: str = "overwrite"):
