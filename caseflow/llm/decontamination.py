@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.texts import ALPHANUMERIC, blocks
-from caseflow.session import lineage_cut, ship_package
+from caseflow.session import lineage_cut, release, ship_package
 
 #: Characters of test items looked up in one pass over the index; more items take more passes.
 ITEM_CHARS = 20_000_000
@@ -61,7 +61,10 @@ def find_items(index: DataFrame, items: DataFrame, window: int = 13, slop: int =
 def contamination(docs: DataFrame, items: DataFrame, window: int = 13, percent: int = 5) -> DataFrame:
     """The matches of each document, and whether they cover at least ``percent`` of its words."""
     hit = F.size("hits").cast("long")
-    return find_items(build_index(docs), items, window).withColumn("n_hit", hit).withColumn("contaminated", (hit > 0) & (100 * hit >= percent * F.col("n_words")))
+    index = build_index(docs)
+    matches = lineage_cut(find_items(index, items, window))
+    release(index)
+    return matches.withColumn("n_hit", hit).withColumn("contaminated", (hit > 0) & (100 * hit >= percent * F.col("n_words")))
 
 
 def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from caseflow.session import lineage_cut
 
 
-def with_total_before(rows: DataFrame, group: str, cell: str, order: list[str], value: Column, name: str) -> DataFrame:
+def with_total_before(rows: DataFrame, slim: DataFrame, group: str, cell: str, order: list[str], value: Column, name: str) -> DataFrame:
     """Add the sum of ``value`` over the rows of the same group that come earlier.
 
     Rows are in order of ``cell``, then of ``order``. The caller deals each group's rows to a
     bounded number of cells, numbered by an integer. Cells are summed first, so only one cell's
-    rows must meet in a task. ``group`` and ``cell`` must not be null. ``rows`` is read twice.
+    rows must meet in a task. ``group`` and ``cell`` must not be null. ``slim`` holds the same
+    rows with no more columns than these sums need.
     """
-    cells = rows.groupBy(group, cell).agg(F.sum(value).alias("_own"))
+    cells = slim.groupBy(group, cell).agg(F.sum(value).alias("_own"))
     earlier = Window.partitionBy(group).orderBy(cell).rowsBetween(Window.unboundedPreceding, -1)
     cells = lineage_cut(cells.withColumn("_before", F.coalesce(F.sum("_own").over(earlier), F.lit(0))).drop("_own"))
     within = Window.partitionBy(group, cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -31,13 +31,15 @@ def to_shards(rows: DataFrame, shards: int = 16) -> DataFrame:
     table gives an empty table, and there may be fewer groups than shards.
     """
     rows = rows.withColumn("_range", F.shiftrightunsigned("text_hash", 64 - 14).cast("int"))
-    rows = lineage_cut(rows.withColumn("_cell", F.col("_range") * PARTS + F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int")))
+    rows = rows.withColumn("_cell", F.col("_range") * PARTS + F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int"))
+    slim = lineage_cut(rows.select("_range", "_cell", "size"))
     sizes = [0] * RANGES
-    for group, size in rows.groupBy("_range").agg(F.sum("size")).collect():
+    for group, size in slim.groupBy("_range").agg(F.sum("size")).collect():
         sizes[group] = size
     cuts = F.array(*(F.lit(cut) for cut in cut_evenly(sizes, shards)))
-    rows = rows.withColumn("shard", F.size(F.filter(cuts, lambda cut: cut <= F.col("_range"))))
-    return with_total_before(rows, "shard", "_cell", ["text_hash", "doc_id"], F.lit(1), "slot").drop("_range", "_cell")
+    shard = F.size(F.filter(cuts, lambda cut: cut <= F.col("_range")))
+    rows, slim = rows.withColumn("shard", shard), slim.withColumn("shard", shard)
+    return with_total_before(rows, slim, "shard", "_cell", ["text_hash", "doc_id"], F.lit(1), "slot").drop("_range", "_cell")
 
 
 def cut_evenly(sizes: list[int], shards: int) -> list[int]:

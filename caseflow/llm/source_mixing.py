@@ -25,25 +25,36 @@ MAX_SLOTS = 1 << 16
 MAX_PASSES = 3
 #: Parts into which a source's documents are dealt for shuffling.
 CELLS = 1024
-ADDED = ("size", "source_size", "target", "pieces", "taken")
+ADDED = ("size", "source_size", "target", "source_number", "pieces", "taken")
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs`` with the words that the mix takes from each document, and where.
+def mix_sources(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The words that the mix takes from each document, and the order in which it takes them.
 
     Sources in order of their names, a null source last, weigh 1, 2, 3, 1, 2, 3 and so on. They
     share as many words as the corpus has; what a source can't give in ``MAX_PASSES`` passes goes
-    to the others by weight. Adds ``size`` (words between white space; 0 for null), ``source_size``,
-    ``target`` (words the source should give), ``pieces`` (``at``: place in the mix, ``first`` and
-    ``last``: the words taken, the last exclusive) and ``taken`` (words in all pieces). Reruns agree.
+    to the others by weight. Reruns agree.
+
+    Returns all columns of ``docs`` with ``size`` (words between white space; 0 for null),
+    ``source_size``, ``target`` (words the source should give), ``source_number``, ``pieces``
+    (``block`` of the source, and the words from ``first`` to ``last`` of the document in it, the
+    last exclusive) and ``taken`` (words in all pieces). The second table has ``source_number``,
+    ``block`` and ``at``, the place in the mix of each block.
     """
-    given, docs = docs, pack(docs, "doc_id", "source", "text")
-    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    docs = lineage_cut(docs.withColumn("size", F.coalesce(words, F.lit(0)).cast("long")))
-    sources = bounded_broadcast(_schedule(docs))
-    named = docs.join(sources.withColumnRenamed("source", "_source"), F.expr("source <=> _source")).drop("_source")
-    named = named.withColumn("_cell", F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).cast("int")).withColumn("_order", F.xxhash64("doc_id", F.lit("order")))
-    placed = with_total_before(named, "_number", "_cell", ["_order", "doc_id"], F.col("size"), "_start")
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    rows = pack(docs, "doc_id", "source", "text").withColumn("size", words)
+    placed, slots = _place(rows, lineage_cut(rows.select("doc_id", "source", "size")))
+    return unpack(placed, docs, ("doc_id", "source", "text"), *ADDED), slots
+
+
+def _place(rows: DataFrame, slim: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Mix ``rows``, which have ``doc_id``, ``source`` and ``size``; ``slim`` has these columns alone."""
+    sources, slots = _schedule(slim)
+    sources = bounded_broadcast(sources.withColumnRenamed("source", "_source"))
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).cast("int")
+    rows, slim = (x.join(sources, F.expr("source <=> _source")).withColumn("_cell", cell) for x in (rows, slim))
+    rows = rows.withColumn("_order", F.xxhash64("doc_id", F.lit("order")))
+    placed = with_total_before(rows, slim, "source_number", "_cell", ["_order", "doc_id"], F.col("size"), "_start")
     pieces = F.expr(
         f"""flatten(transform(sequence(0, {MAX_PASSES - 1}), pass ->
             transform(
@@ -51,49 +62,62 @@ def mix_sources(docs: DataFrame) -> DataFrame:
                     sequence((pass * source_size + _start) div _block, (pass * source_size + _start + size - 1) div _block),
                     n -> n * _block < _give and pass * source_size + _start < _give),
                 n -> named_struct(
-                    'at', _slots[cast(n as int)],
+                    'block', n,
                     'first', greatest(n * _block - pass * source_size - _start, 0L),
                     'last', least((n + 1) * _block - pass * source_size - _start, _give - pass * source_size - _start, size)))))"""
     )
-    placed = placed.withColumn("pieces", F.when(F.col("size") > 0, pieces).otherwise(F.expr("filter(array(named_struct('at', 0D, 'first', 0L, 'last', 0L)), p -> false)")))
-    taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda total, p: total + p.last - p.first)
-    return unpack(placed.withColumn("taken", taken), given, ("doc_id", "source", "text"), *ADDED)
+    none = F.expr("filter(array(named_struct('block', 0L, 'first', 0L, 'last', 0L)), p -> false)")
+    placed = placed.withColumn("pieces", F.when(F.col("size") > 0, pieces).otherwise(none))
+    return placed.withColumn("taken", F.aggregate("pieces", F.lit(0).cast("long"), lambda total, p: total + p.last - p.first)), slots
+
+
+def in_order(docs: DataFrame) -> DataFrame:
+    """The mix itself: ``at`` (its order), ``doc_id``, and the words from ``first`` to ``last`` to be read there."""
+    mixed, slots = mix_sources(docs.select("doc_id", "source", "text"))
+    pieces = mixed.select("doc_id", "source_number", F.inline("pieces"))
+    return pieces.join(slots, ["source_number", "block"]).select("at", "doc_id", "first", "last")
 
 
 def mixing_report(docs: DataFrame) -> DataFrame:
     """One row per document: its size, its source's size and target, and the words taken from it."""
-    return mix_sources(docs.select("doc_id", "source", "text")).select("doc_id", "size", "source_size", "target", "taken")
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    slim = lineage_cut(docs.select("doc_id", "source", words.alias("size")))
+    return _place(slim, slim)[0].select("doc_id", "size", "source_size", "target", "taken")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """Each document as often as the mix takes it, to the nearest whole number, with its own columns."""
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.greatest("size", F.lit(1)))).otherwise(0).cast("int")
-    mixed = mix_sources(pack(docs, "doc_id", "source", "text")).withColumn("_times", times).where("_times > 0")
+    mixed = mix_sources(pack(docs, "doc_id", "source", "text"))[0].withColumn("_times", times).where("_times > 0")
     return unpack(mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))), docs, ("doc_id", "source", "text"))
 
 
-def _schedule(docs: DataFrame) -> DataFrame:
-    """A row per source: its number, size and target, its blocks' length, and its slots in order."""
+def _schedule(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A row per source with its number, size, target and length of blocks; and the place of each block."""
     everyone = Window.partitionBy()
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    sources = sources.withColumn("_number", number).withColumn("_weight", F.col("_number") % 3 + 1).withColumn("_most", MAX_PASSES * F.col("source_size"))
+    sources = sources.withColumn("source_number", number).withColumn("_weight", F.col("source_number") % 3 + 1).withColumn("_most", MAX_PASSES * F.col("source_size"))
     # Sources that reach their limit first come first. The level, in words per unit of weight, at
     # which all words are shared out is the highest one found by taking the sources before as full.
-    full = Window.orderBy(F.col("_most") / F.col("_weight"), "_number")
+    full = Window.orderBy(F.col("_most") / F.col("_weight"), "source_number")
     before, onwards = full.rowsBetween(Window.unboundedPreceding, -1), full.rowsBetween(0, Window.unboundedFollowing)
     left = F.sum("source_size").over(everyone) - F.coalesce(F.sum("_most").over(before), F.lit(0))
     sources = sources.withColumn("_level", left / F.sum("_weight").over(onwards))
     sources = sources.withColumn("target", F.least(F.col("_most").cast("double"), F.col("_weight") * F.max("_level").over(everyone)))
-    share = F.coalesce(F.try_divide(F.sum("target").over(Window.orderBy("_number").rowsBetween(Window.unboundedPreceding, -1)), F.sum("target").over(everyone)), F.lit(0.0))
+    share = F.coalesce(F.try_divide(F.sum("target").over(Window.orderBy("source_number").rowsBetween(Window.unboundedPreceding, -1)), F.sum("target").over(everyone)), F.lit(0.0))
     sources = lineage_cut(sources.withColumn("_from", share).withColumn("_give", F.round("target").cast("long")))
 
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     slots = min(MAX_SLOTS, total // BLOCK_WORDS + 1)
     # Each source also has a slot where its share begins, so that a very small one is not left out.
-    starts = sources.where("_give > 0").select(F.col("_from").alias("point"), (F.col("_from") * slots).alias("at"), F.col("_number").alias("owner"))
+    starts = sources.where("_give > 0").select(F.col("_from").alias("point"), (F.col("_from") * slots).alias("at"), F.col("source_number").alias("owner"))
     points = docs.sparkSession.range(slots).select((F.col("id") * GOLDEN % 1).alias("point"), F.col("id").cast("double").alias("at"), F.lit(None).cast("int").alias("owner"))
     owner = F.last("owner", ignorenulls=True).over(Window.orderBy("point", F.asc_nulls_last("owner")))
-    dealt = starts.union(points).select("at", owner.alias("_number")).groupBy("_number").agg(F.array_sort(F.collect_list("at")).alias("_slots"))
-    block = F.greatest(F.ceil(F.col("_give") / F.greatest(F.size("_slots"), F.lit(1))), F.lit(1)).cast("long")
-    return lineage_cut(sources.join(dealt, "_number", "left").select("source", "_number", "source_size", "target", "_give", block.alias("_block"), "_slots"))
+    by_source = Window.partitionBy("source_number").orderBy("at")
+    dealt = starts.union(points).select("at", owner.alias("source_number"))
+    dealt = lineage_cut(dealt.withColumn("block", F.row_number().over(by_source).cast("long") - 1))
+    blocks = dealt.groupBy("source_number").agg(F.count("*").alias("_blocks"))
+    block = F.greatest(F.ceil(F.col("_give") / F.coalesce("_blocks", F.lit(1))), F.lit(1)).cast("long")
+    sources = sources.join(blocks, "source_number", "left")
+    return lineage_cut(sources.select("source", "source_number", "source_size", "target", "_give", block.alias("_block"))), dealt
