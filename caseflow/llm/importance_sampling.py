@@ -30,6 +30,8 @@ DEVIATIONS = 3.0
 LEAST_RATIO = 0.7
 #: Keys are ranked by a histogram of so many bins before the last bin's rows are.
 BINS = 1 << 16
+#: The target model is counted over at most so many target documents, chosen by hash. Their ids go to every task.
+MAX_TARGET = 200_000
 
 
 def sample_like(docs: DataFrame, target: DataFrame, share: float, seed: int = 0) -> DataFrame:
@@ -47,8 +49,8 @@ def weigh(docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id`` and ``log_weight`` of each document."""
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    liked = target.where("doc_id is not null").select("doc_id").distinct().withColumn("liked", F.lit(True))
-    texts = docs.join(liked, "doc_id", "left").select("text", F.coalesce("liked", F.lit(False)).alias("liked"))
+    liked = target.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TARGET)
+    texts = docs.join(F.broadcast(liked.withColumn("liked", F.lit(True))), "doc_id", "left").select("text", F.coalesce("liked", F.lit(False)).alias("liked"))
     counts = texts.mapInArrow(_count, "bucket int, total long, target long").groupBy("bucket").agg(F.sum("total").alias("total"), F.sum("target").alias("target"))
     found = counts.toArrow()
     model = np.zeros((2, BUCKETS))
