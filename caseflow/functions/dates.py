@@ -27,6 +27,16 @@ def local_wallclock(ts: Column, zone: str = ZONE) -> Column:
     return ntz_from_micros(F.unix_micros(F.from_utc_timestamp(ts, zone)))
 
 
+def short_time(wallclock: Column) -> Column:
+    """A wall-clock time as in ``4/5/21 at 3:07 PM``."""
+    hour = F.hour(wallclock)
+    return F.when(wallclock.isNotNull(), F.format_string(
+        "%d/%d/%02d at %d:%02d %s",
+        F.month(wallclock), F.dayofmonth(wallclock), F.year(wallclock) % 100,
+        (hour + 11) % 12 + 1, F.minute(wallclock), F.when(hour < 12, "AM").otherwise("PM"),
+    ))
+
+
 def utc_wallclock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant as ``timestamp_ntz``."""
     return ntz_from_micros(F.unix_micros(ts))

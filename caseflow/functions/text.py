@@ -16,6 +16,12 @@ def is_populated(c: Column) -> Column:
     return c.isNotNull() & (F.regexp_replace(c, r"^\s+|\s+$", "") != "")
 
 
+def match_text(c: Column) -> Column:
+    """Lower case without white space at either end, for comparing; NULL if nothing is left."""
+    text = F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+\z", ""))
+    return F.when(text != "", text)
+
+
 def squish(c: Column) -> Column:
     """Runs of two or more white-space characters become one space, then trim the ends."""
     return F.regexp_replace(F.regexp_replace(c, r"\s{2,}", " "), r"^\s+|\s+$", "")

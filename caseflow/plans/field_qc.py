@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.dates import month_abbrev
 from caseflow.functions.text import is_populated
-from caseflow.sources.landing import BOM, data_rows, decode_files
+from caseflow.sources.landing import BOM, data_rows, decode_files, file_headers
 from caseflow.sources.tables import Tables
 
 TABLE = "case_record"
@@ -29,17 +29,18 @@ KEY = "id"
 MODIFIED = "last_modified_date"
 OVERALL = "Overall"
 WAREHOUSE_START = "2021-01-04"
+ARCHIVE_START = "2021-02-17"
 
 # Fields every extract is expected to carry, in their usual order.
 EXPECTED_FIELDS = ("id", "last_modified_date", "status", "borough", "age", "onset_date", "phone", "language", "notes")
 
 
-def extract_files(landing_files: DataFrame, table: str = TABLE) -> DataFrame:
-    """Extract files of one table with the date in their name."""
+def extract_files(landing_files: DataFrame, table: str = TABLE, folder: str = "extracts/") -> DataFrame:
+    """Extract files of one table with the date in their name, in or below ``folder`` (any folder if empty)."""
     name = F.element_at(F.split("path", "/"), -1)
     pattern = rf"^{table}_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\.csv$"
     return (
-        landing_files.filter(F.col("path").startswith("extracts/") & name.rlike(pattern))
+        landing_files.filter(F.col("path").startswith(folder) & name.rlike(pattern))
         .withColumn("file_date", F.try_to_date(F.regexp_extract(name, pattern, 1), "yyyy-MM-dd"))
     )
 
@@ -56,12 +57,11 @@ def extract_rows(files: DataFrame) -> tuple[DataFrame, list[str]]:
     in case alone gets a number: ``Status``, ``status_2``. Without files the fields are the key
     and the modification date.
     """
-    decoded = decode_files(files.select("path", "content"))
-    rows = data_rows(decoded).withColumn("header", _clean_header())
+    rows = data_rows(decode_files(files)).withColumn("header", _clean_header())
     dates = files.select(F.col("path").alias("_p"), "file_date")
     rows = rows.join(dates, F.col("path") == F.col("_p")).drop("_p")
     headers = (
-        decoded.filter(F.col("row_pos") == 0)
+        file_headers(files)
         .withColumn("header", _clean_header())
         .join(dates, F.col("path") == F.col("_p"))
         .select("file_date", "path", "header")
@@ -94,18 +94,23 @@ def snapshot(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     return folded.select(KEY, *[F.col(f"_b.{f}").alias(f) for f in others], F.col("_b.file_date").alias("file_date"))
 
 
-def completeness(df: DataFrame, fields: Sequence[str]) -> DataFrame:
+def completeness(
+    df: DataFrame, fields: Sequence[str], month: Column | None = None, values: Sequence[Column] | None = None
+) -> DataFrame:
     """Populated count per field and period ('Overall' and each month present).
 
     One aggregation by month counts all fields side by side; its few rows are then unpivoted,
     and summed once more for Overall. Every field gets an Overall row even when the table is
-    empty.
+    empty. ``month`` labels a row's month (its three-letter name by default), and ``values``
+    holds an expression for each field where they are not columns of the same name.
     """
     spark = df.sparkSession
     if not fields:
         return spark.createDataFrame([], "field_name string, period string, populated bigint")
-    month = month_abbrev(F.col(MODIFIED)) if MODIFIED in df.columns else F.lit(None).cast("string")
-    counts = [F.count_if(is_populated(F.col(f).cast("string"))).alias(f"_n{i}") for i, f in enumerate(fields)]
+    if month is None:
+        month = month_abbrev(F.col(MODIFIED)) if MODIFIED in df.columns else F.lit(None).cast("string")
+    values = values or [F.col(f) for f in fields]
+    counts = [F.count_if(is_populated(v.cast("string"))).alias(f"_n{i}") for i, v in enumerate(values)]
     by_month = df.groupBy(month.alias("_month")).agg(*counts)
     cells = F.array(*[F.struct(F.lit(f).alias("f"), F.col(f"_n{i}").alias("n")) for i, f in enumerate(fields)])
     periods = F.filter(F.array(F.lit(OVERALL), "_month"), lambda x: x.isNotNull())
@@ -131,7 +136,7 @@ def reconcile(extract: DataFrame, sql: DataFrame, fields: Sequence[str], table:
     Periods are Overall plus every month appearing on either side; absent counts are 0.
     """
     periods = extract.select("period").union(sql.select("period")).distinct()
-    grid = periods.select(F.explode(F.array(*[F.lit(f) for f in fields])).alias("field_name"), "period")
+    grid = periods.select(F.explode(F.array(*[F.lit(f) for f in fields]).cast("array<string>")).alias("field_name"), "period")
     e = extract.withColumnRenamed("populated", "extract")
     s = sql.withColumnRenamed("populated", "sql")
     out = grid.join(e, ["field_name", "period"], "left").join(s, ["field_name", "period"], "left")
@@ -142,7 +147,7 @@ def reconcile(extract: DataFrame, sql: DataFrame, fields: Sequence[str], table:
 
 def schema_drift(files: DataFrame, expected: Sequence[str] = EXPECTED_FIELDS) -> DataFrame:
     """Per extract file: expected fields present and absent (expected order), and new fields (header order)."""
-    heads = decode_files(files.select("path", "content")).filter(F.col("row_pos") == 0).withColumn("header", _clean_header())
+    heads = file_headers(files).withColumn("header", _clean_header())
     exp = F.array(*[F.lit(f) for f in expected])
     out = heads.select(
         "path",
@@ -158,6 +163,53 @@ def schema_drift(files: DataFrame, expected: Sequence[str] = EXPECTED_FIELDS) ->
     )
 
 
+def _cell(field: str) -> Column:
+    """A row's cell under a header name, NULL if its file lacks the name."""
+    return F.get("cells", (F.array_position("header", F.lit(field)) - 1).cast("int"))
+
+
+def report_by_year(
+    files: DataFrame | None, warehouse: DataFrame | None, start: str = ARCHIVE_START, table: str = TABLE
+) -> DataFrame:
+    """Populated values per field and period, with months as ``yyyy-MM`` so that years stay apart.
+
+    ``files`` are extract files with their ``file_date``; those from ``start`` on are folded to
+    each record's latest row, and both sides count rows modified since. Give ``None`` for one
+    side to count the other alone: the missing side and the variance are then NULL, and
+    without extracts the fields are those of the warehouse. Field names compare exactly.
+    """
+    month = F.substring(MODIFIED, 1, 7)
+    fields: list[str] = []
+    extract = sql = None
+    if files is not None:
+        files = files.filter(F.col("file_date") >= F.lit(start).cast("date"))
+        names = file_headers(files).select(F.explode(_clean_header()).alias("f")).filter("f is not null").distinct()
+        fields = sorted(r.f for r in names.collect() if r.f not in (KEY, MODIFIED))
+        rows = data_rows(decode_files(files)).join(files.select("path", "file_date"), "path")
+        rows = rows.withColumn("header", _clean_header()).withColumn(KEY, _cell(KEY)).filter(F.col(KEY).isNotNull())
+        latest = F.max_by(F.struct("header", "cells"), F.struct("file_date", "path", "row_pos"))
+        current = rows.groupBy(KEY).agg(latest.alias("row")).select("row.*").withColumn(MODIFIED, _cell(MODIFIED))
+        extract = completeness(warehouse_rows(current, start), fields, month, [_cell(f) for f in fields])
+    if warehouse is not None:
+        columns = [c for c in warehouse.columns if c not in (KEY, MODIFIED)]
+        fields = columns if files is None else fields
+        sql = completeness(warehouse_rows(warehouse, start), columns, month)
+    if extract is None or sql is None:
+        name, missing = ("extract", "sql") if sql is None else ("sql", "extract")
+        alone = (extract if sql is None else sql).withColumn(missing, F.lit(None).cast("long"))
+        return alone.select(
+            F.lit(table).alias("table_name"), "field_name", "period",
+            *[F.col("populated" if c == name else missing).alias(c) for c in ("extract", "sql")],
+            F.lit(None).cast("long").alias("variance"),
+        )
+    return reconcile(extract, sql, fields, table)
+
+
+def write_summary(report: DataFrame, out_dir: str) -> None:
+    """The summary as one CSV file with a header; it has a row per field and period."""
+    report.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/summary")
+
+
 class FieldQC:
     """Snapshot, both completeness tables and their reconciliation for one extract table."""
 
@@ -179,7 +231,7 @@ class FieldQC:
     def write(self, out_dir: str) -> None:
         """The folded snapshot and the summary, each as CSV with a header."""
         self.snapshot.write.mode("overwrite").option("header", True).csv(f"{out_dir}/snapshot")
-        self.report().coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/summary")
+        write_summary(self.report(), out_dir)
 
 
 # ---------------------------------------------------------------------------
@@ -209,6 +261,11 @@ def run_field_qc_report(spark: SparkSession, root: str) -> DataFrame:
     return _qc(spark, root).report()
 
 
+def run_field_qc_report_by_year(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return report_by_year(extract_files(t.extract_archive, folder=""), t.warehouse_archive)
+
+
 def run_completeness_variance(spark: SparkSession, root: str) -> DataFrame:
     return _qc(spark, root).report().drop("table_name")
 

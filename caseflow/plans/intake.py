@@ -15,11 +15,11 @@ one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.dates import business_date
-from caseflow.functions.text import decode_filename
+from caseflow.functions.dates import business_date, local_wallclock, short_time
+from caseflow.functions.text import decode_filename, full_name
 from caseflow.operators.ids import format_id, ordered_index, rank_within
 from caseflow.operators.lookup import lookup_first
 from caseflow.operators.validation import validate_uploads
@@ -266,15 +266,81 @@ class Intake:
         return lg.select("submission_id", F.col("requester_email").alias("recipient"), kind.alias("kind"), subject.alias("subject"), body.alias("body"))
 
 
-def write_intake(intake: Intake, out_dir: str, run: str) -> None:
+def _named(first: Column, last: Column) -> Column:
+    return F.when(first.isNotNull() | last.isNotNull(), full_name(first, last))
+
+
+def duplicate_replies(intake: Intake, earlier_requests: DataFrame | None = None) -> DataFrame:
+    """The reply owed for each refused duplicate: who first asked for the account, when, and for whom.
+
+    ``earlier_requests`` holds the requests of earlier runs, whose users are in ``intake.prior_users``.
+    """
+    requests, users = intake.requests, intake.users_full.select("uid", *USER_COLUMNS)
+    if earlier_requests is not None:
+        requests = requests.unionByName(earlier_requests).dropDuplicates(["submission_id"])
+    if intake.prior_users is not None:
+        users = users.unionByName(intake.prior_users.select("uid", *USER_COLUMNS))
+    asked = requests.select(F.col("submission_id").alias("source_submission"), _named(F.col("requester_first"), F.col("requester_last")).alias("first_requester"))
+    held = users.select(
+        F.col("uid").alias("first_uid"),
+        _named(F.col("first_name"), F.col("last_name")).alias("user_name"),
+        F.col("email").alias("user_email"),
+        F.col("organization").alias("user_organization"),
+    )
+    refused = intake.requests.select("submission_id", F.col("requester_email").alias("recipient"))
+    found = (
+        intake.duplicates().drop("email")
+        .join(refused, "submission_id")
+        .join(asked, "source_submission", "left")
+        .join(held, "first_uid", "left")
+        .withColumn("requested_at", short_time(local_wallclock(F.col("source_time"))))
+    )
+    details = {
+        "Requested by: ": "first_requester", "Requested on: ": "requested_at",
+        "Name: ": "user_name", "E-mail: ": "user_email", "Organization: ": "user_organization",
+    }
+    body = F.concat_ws("\n", F.lit("This account was already requested."), *[F.concat(F.lit(k), F.col(c)) for k, c in details.items()])
+    return found.select("submission_id", "recipient", *details.values(), body.alias("body"))
+
+
+def user_directory(users: DataFrame) -> DataFrame:
+    """Each person once, with the details of their first user and the number of their users.
+
+    Users with exactly the same e-mail are one person; a user without one is a person alone.
+    """
+    details = ["uid", "first_name", "last_name", "organization", "org_id", "day", "batch_id"]
+    alone = F.when(F.col("email").isNull(), F.col("uid"))
+    people = users.groupBy("email", alone.alias("_alone")).agg(
+        F.min_by(F.struct(*details), uid_number(F.col("uid"))).alias("first"), F.count(F.lit(1)).alias("accounts")
+    )
+    return people.select("first.*", "email", "accounts").select(
+        "uid", "email", "first_name", "last_name", "organization", "org_id", "day", "batch_id", "accounts"
+    )
+
+
+def uid_number(uid: Column) -> Column:
+    """The number in a user id."""
+    return F.regexp_extract(uid, "([0-9]+)$", 1).cast("long")
+
+
+def write_intake(intake: Intake, out_dir: str, run: str, earlier_requests: DataFrame | None = None) -> None:
     """Write a run's users (by day), register, log and outbox, each to the run's own folder.
 
-    Writing a run again replaces its rows and leaves those of other runs alone.
+    Writing a run again replaces its rows and leaves those of other runs alone. Replies to
+    duplicates tell who asked first; ``earlier_requests`` holds the requests of earlier runs.
     """
+    told = duplicate_replies(intake, earlier_requests).select("submission_id", F.col("body").alias("_told"))
+    outbox = intake.outbox().join(told, "submission_id", "left")
+    outbox = outbox.withColumn("body", F.coalesce("_told", "body")).drop("_told")
     intake.users().write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/users/run={run}")
     intake.register().write.mode("overwrite").parquet(f"{out_dir}/register/run={run}")
     intake.log().write.mode("overwrite").parquet(f"{out_dir}/log/run={run}")
-    intake.outbox().write.mode("overwrite").parquet(f"{out_dir}/outbox/run={run}")
+    outbox.write.mode("overwrite").parquet(f"{out_dir}/outbox/run={run}")
+
+
+def read_users(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The users of all runs written to ``out_dir``."""
+    return spark.read.parquet(f"{out_dir}/users").drop("run")
 
 
 def read_register(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -314,6 +380,14 @@ def run_duplicate_requests(spark: SparkSession, root: str) -> DataFrame:
     return _intake(spark, root).duplicates()
 
 
+def run_duplicate_replies(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_replies(_intake(spark, root))
+
+
+def run_intake_user_directory(spark: SparkSession, root: str) -> DataFrame:
+    return user_directory(_intake(spark, root).users())
+
+
 def run_intake_daily_register(spark: SparkSession, root: str) -> DataFrame:
     return _intake(spark, root).register()
 

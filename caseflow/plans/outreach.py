@@ -14,7 +14,7 @@ index and an equi-join on it, so a response with an unusual number of edits is s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions.dates import iso_utc_millis, local_wallclock
@@ -29,6 +29,7 @@ from caseflow.sources.tables import Tables
 FORM = "outreach_event"
 ZONE = "America/New_York"
 ACTIVE = "Active"
+CANCELED = "Canceled"
 ORDER = ("submitted_at", "submission_id")
 CITYWIDE = "citywide"
 
@@ -63,6 +64,7 @@ def changes(form_submissions: DataFrame) -> DataFrame:
         answer_of("Event Type").alias("type"),
         answer_of("Initiative").alias("initiative"),
         answer_of("Market").alias("market"),
+        answer_of("Estimated Attendees").alias("attendees"),
     )
 
 
@@ -101,15 +103,19 @@ def zip_colors(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def event_year(month: Column) -> Column:
+    """The year of an event in ``month``: that of its submission in New York, or the next if the month has passed."""
+    submitted = local_wallclock(F.col("submitted_at"), ZONE)
+    return F.year(submitted) + F.when(month < F.month(submitted), 1).otherwise(0)
+
+
 def event_times(ch: DataFrame) -> DataFrame:
     """Start and end as UTC ISO text: the event date (year inferred from the submission) and
     start time in New York; the end adds the duration's hours and minutes."""
-    local_sub = local_wallclock(F.col("submitted_at"), ZONE)
-    sub_year, sub_month = F.year(local_sub), F.month(local_sub)
     md = F.regexp_extract(F.col("event_date"), r"^([0-9]{1,2})-([0-9]{1,2})$", 0)
     month = F.when(md != "", F.split(F.col("event_date"), "-").getItem(0).cast("int"))
     day = F.when(md != "", F.split(F.col("event_date"), "-").getItem(1).cast("int"))
-    year = sub_year + F.when(month < sub_month, 1).otherwise(0)
+    year = event_year(month)
     st = F.regexp_extract(F.col("start_time"), r"^([0-9]{1,2}):([0-9]{2})", 0)
     hh = F.when(st != "", F.split(F.col("start_time"), ":").getItem(0).cast("int"))
     mi = F.when(st != "", F.split(F.col("start_time"), ":").getItem(1).cast("int"))
@@ -241,6 +247,33 @@ def resource_alerts(ch: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def activity_report(ch: DataFrame) -> DataFrame:
+    """Events, cancellations, expected attendees and community partners per month and area.
+
+    Each response counts once, by its latest change. An event without a valid month, or
+    without an area, counts in a group of its own. Attendees that are not a number count as 0.
+    """
+    month = F.regexp_extract("event_date", "^([0-9]{1,2})-", 1).try_cast("int")
+    first_day = F.make_date(event_year(month), month, F.lit(1))
+    active = F.col("status") == ACTIVE
+    expected = F.when(F.col("attendees").rlike(r"^[0-9]+\z"), F.col("attendees").try_cast("long"))
+    latest = latest_changes(ch).filter(F.col("status").isin(ACTIVE, CANCELED)).select(
+        F.when(month.between(1, 12), first_day).alias("month"),
+        F.col("borough").alias("area"),
+        active.cast("long").alias("events"),
+        (~active).cast("long").alias("canceled"),
+        F.when(active, F.coalesce(expected, F.lit(0))).otherwise(0).alias("attendees"),
+        F.when(active, F.col("partners")).alias("names"),
+    )
+    # Partners are made distinct on their own, and both kinds of rows are then summed together.
+    partners = latest.select("month", "area", F.explode("names").alias("name")).filter("name is not null").distinct()
+    counts = ["events", "canceled", "attendees", "partners"]
+    both = latest.withColumn("partners", F.lit(0)).drop("names").unionByName(
+        partners.select("month", "area", *[F.lit(int(c == "partners")).cast("long").alias(c) for c in counts])
+    )
+    return both.groupBy("month", "area").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
+
+
 def write_event_state(events: DataFrame, partners: DataFrame, outbox: DataFrame, out_dir: str, version: str) -> None:
     """Write a new snapshot of the event state and partner table (never over a path being read)."""
     events.write.mode("errorifexists").parquet(f"{out_dir}/events/v={version}")
@@ -294,3 +327,7 @@ def run_calendar_outbox(spark: SparkSession, root: str) -> DataFrame:
 def run_resource_alerts(spark: SparkSession, root: str) -> DataFrame:
     ch, sheets = _changes(spark, root)
     return resource_alerts(ch, sheets)
+
+
+def run_outreach_activity_report(spark: SparkSession, root: str) -> DataFrame:
+    return activity_report(changes(Tables(spark, root).form_submissions))

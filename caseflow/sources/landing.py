@@ -17,6 +17,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -142,6 +143,22 @@ def decode_files(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 
+def _decode_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        found = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            content = bytes(content) if content is not None else b""
+            records = xlsx_records(content) if file_format(content) == "xlsx" else csv_records(content)
+            found += [(path, record) for record in islice(records, 1)]
+        yield pd.DataFrame(found, columns=["path", "header"])
+
+
+def file_headers(files: DataFrame) -> DataFrame:
+    """The header row of every file that has one: (path, header). Data rows are not decoded."""
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInPandas(_decode_headers, "path string, header array<string>")
+
+
 def file_name(path: Column) -> Column:
     """The name of a file without its folder."""
     return F.element_at(F.split(path, "/"), -1)
