@@ -121,13 +121,18 @@ def _part_hashes(x: np.ndarray, percent: int) -> Iterator[np.ndarray]:
         yield mix(mix(sums[at[parts + 1]] - sums[at[parts]]) + parts.astype(np.uint64) + np.uint64(band << 32))
 
 
+def _name(x: np.ndarray) -> int:
+    """A hash of the whole set, by which equal sets are one node."""
+    return int(mix(np.sum(mix(x + np.uint64(1)), keepdims=True) + np.uint64(len(x))).view(np.int64)[0])
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Per document its set's size and hash, and once per block and distinct set a hash for each part."""
     for batch in batches:
         for first, texts in blocks(batch.column("text"), small_letters=True):
             sizes, nodes, parts, seen = [], [], [], set()
             for x in shingle_sets(texts, words):
-                node = int(mix(np.sum(mix(x + np.uint64(1)), keepdims=True) + np.uint64(len(x))).view(np.int64)[0]) if len(x) else None
+                node = _name(x) if len(x) else None
                 own = [] if node is None or node in seen else list(_part_hashes(x, percent))
                 seen.add(node)
                 sizes.append(len(x))
@@ -160,7 +165,8 @@ def _links(tile: pa.Table, words: int, percent: int) -> pa.Table:
     nodes = tile.column("node").to_pylist()
     for first, texts in blocks(tile.column("text"), small_letters=True):
         for node, x in zip(nodes[first:], shingle_sets(texts, words), strict=False):
-            sets[node] = x
+            if len(x) and _name(x) == node:  # a doc_id may stand for several texts
+                sets[node] = x
     order = sorted(sets, key=lambda n: len(sets[n]))
     found = connect([sets[n] for n in order], percent)
     return pa.table({"a": pa.array([order[i] for i, _ in found], pa.int64()), "b": pa.array([order[j] for _, j in found], pa.int64())})
