@@ -40,9 +40,13 @@ DEFAULT_COLOR_ID = 1
 
 def changes(form_submissions: DataFrame) -> DataFrame:
     """Typed outreach changes, one per submission id."""
-    s = submissions(form_submissions, FORM)
+    return typed_changes(submissions(form_submissions, FORM))
+
+
+def typed_changes(submitted: DataFrame) -> DataFrame:
+    """The answers of outreach submissions as columns, a row for each."""
     zip_label = answer_of("ZIP Code")
-    return s.select(
+    return submitted.select(
         "submission_id",
         "response_id",
         "submitted_at",
@@ -170,7 +174,7 @@ def latest_changes(ch: DataFrame) -> DataFrame:
     cols = [c for c in ch.columns if c != "response_id"]
     latest = ch.groupBy("response_id").agg(
         F.max_by(F.struct(*[F.col(c).alias(f"_v_{c}") for c in cols]), F.struct(*ORDER)).alias("_l"),
-        F.countDistinct("submission_id").alias("n_changes"),
+        F.count(F.lit(1)).alias("n_changes"),
     )
     return latest.select("response_id", *[F.col(f"_l._v_{c}").alias(c) for c in cols], "n_changes")
 

@@ -5,11 +5,15 @@ from __future__ import annotations
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
+_TEMPORARY: ContextVar[list[DataFrame] | None] = ContextVar("temporary", default=None)
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "caseflow") -> SparkSession:
@@ -81,6 +85,8 @@ def lineage_cut(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     cut = spark.read.parquet(path)
     cut._written_to = path
+    if (temporary := _TEMPORARY.get()) is not None:
+        temporary.append(cut)
     return cut
 
 
@@ -90,6 +96,23 @@ def release(cut: DataFrame) -> None:
     path.getFileSystem(cut.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete the tables that ``lineage_cut`` writes inside this block when it ends.
+
+    For code that also writes its results inside the block; a DataFrame made there can't be
+    read afterwards. Works as a decorator too, as on the callbacks of streams.
+    """
+    written: list[DataFrame] = []
+    outer = _TEMPORARY.set(written)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for cut in written:
+            release(cut)
+
+
 def clustered_write(df: DataFrame, partition_by: list[str], split_by: list[str], mode: str = "overwrite"):
     """A writer partitioned by ``partition_by`` whose rows are first range-clustered.
 

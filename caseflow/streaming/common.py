@@ -2,8 +2,9 @@
 
 Every sink writes a micro-batch into ``<table>/batch=<id>`` with overwrite, so a batch
 replayed after a failure replaces its own earlier attempt instead of adding rows: the
-output is exactly-once with the checkpoint. State that numbering depends on (issued ids,
-processed submission ids) is read back from the batches committed before the current one.
+output is exactly-once with the checkpoint. Redeliveries are recognised by the stream's own
+state. What numbering depends on is a small table of totals; each batch reads those of the
+batch before and writes its own.
 """
 
 from __future__ import annotations
@@ -59,11 +60,22 @@ def read_before(spark: SparkSession, table: str, batch_id: int, schema: str) ->
     return df.filter(F.col("batch") < batch_id).drop("batch")
 
 
-def read_all(spark: SparkSession, table: str, schema: str) -> DataFrame:
+def read_last(spark: SparkSession, table: str, batch_id: int, schema: str) -> DataFrame:
+    """What the batch just before ``batch_id`` wrote to ``table``; nothing for the first batch."""
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/batch={batch_id - 1}")
+
+
+def read_all(spark: SparkSession, table: str, schema: str, last: bool = False) -> DataFrame:
+    """Rows of all batches of ``table``, or of the ``last`` one only (empty when there are none)."""
     try:
-        return spark.read.parquet(table).drop("batch")
+        df = spark.read.parquet(table)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    if last:
+        df = df.filter(F.col("batch") == df.agg(F.max("batch")).first()[0])
+    return df.drop("batch")
 
 
 def await_done(query: StreamingQuery) -> None:

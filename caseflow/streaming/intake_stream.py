@@ -1,11 +1,11 @@
 """Account intake on the submission stream, with numbering that continues across micro-batches.
 
-Each micro-batch takes the account requests not processed before (redeliveries are
-dropped), runs the batch intake with the state of earlier batches - users already
-accepted (for the duplicate check), the largest user number issued and the batches
-already issued per day - and writes its users, log rows, processed ids and per-day
-counts under its batch id. A replayed batch reads the same earlier state and therefore
-assigns the same ids. ``day_counters`` keeps running per-day totals from those counts.
+The stream's state drops redelivered submissions. Each micro-batch runs the batch intake on
+the rest, after the totals per business day of the batches before it, which tell how many
+user and batch ids were issued. E-mails of individual requests are looked up among the users
+accepted before; these are scanned but not shuffled. The batch writes its users, log rows and
+the new totals under its batch id, so a batch that runs again replaces its own rows, assigns
+the same ids and is counted once.
 """
 
 from __future__ import annotations
@@ -14,35 +14,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.plans.intake import Intake, account_requests
-from caseflow.streaming.common import await_done, read_all, read_before, run_folder, table_stream, write_batch
+from caseflow.session import temporary_tables
+from caseflow.streaming.common import await_done, read_all, read_before, read_last, run_folder, table_stream, write_batch
 
 USERS_SCHEMA = (
     "day date, batch_id string, uid string, submission_id bigint, first_name string, last_name string, "
     "email string, organization string, org_id string, submitted_at timestamp"
 )
-PROCESSED_SCHEMA = "submission_id bigint"
-COUNTS_SCHEMA = "day date, submissions bigint, users bigint"
+TOTALS_SCHEMA = "day date, submissions bigint, users bigint"
 
 
 def start(spark: SparkSession, submissions: DataFrame, upload_rows: DataFrame, sheet_rows: DataFrame, out_dir: str, trigger_now: bool = True):
-    users_t, log_t, done_t, counts_t = (f"{out_dir}/{n}" for n in ("users", "log", "processed", "day_counts"))
+    users_t, log_t, totals_t = (f"{out_dir}/{n}" for n in ("users", "log", "day_totals"))
 
+    @temporary_tables()
     def process(batch: DataFrame, batch_id: int) -> None:
-        done = read_before(spark, done_t, batch_id, PROCESSED_SCHEMA)
         # Several outputs read the batch's requests; keep them for the callback's duration.
-        requests = account_requests(batch).join(done, "submission_id", "left_anti").persist()
-        prior = read_before(spark, users_t, batch_id, USERS_SCHEMA)
-        last_uid = prior.agg(F.max(F.substring("uid", 3, 20).cast("long"))).collect()[0][0] or 0
-        issued = prior.groupBy("day").agg(F.countDistinct("submission_id").alias("batches_before"))
-        run = Intake(requests, upload_rows, sheet_rows, uid_offset=last_uid, batch_offsets=issued, prior_users=prior)
-        users = run.users_full.select(*[c.split()[0] for c in USERS_SCHEMA.split(", ")])
-        write_batch(users, users_t, batch_id)
+        requests = account_requests(batch).persist()
+        before = read_last(spark, totals_t, batch_id, TOTALS_SCHEMA)
+        issued = before.agg(F.sum("users")).first()[0] or 0
+        asked = requests.select(F.col("user_email").alias("email"))
+        prior = read_before(spark, users_t, batch_id, USERS_SCHEMA).join(asked, "email", "left_semi")
+        batches = before.select("day", F.col("submissions").alias("batches_before"))
+        run = Intake(requests, upload_rows, sheet_rows, uid_offset=issued, batch_offsets=batches, prior_users=prior)
+        write_batch(run.users_full.select(*[c.split()[0] for c in USERS_SCHEMA.split(", ")]), users_t, batch_id)
         write_batch(run.log(), log_t, batch_id)
-        write_batch(run.register().select("day", "submissions", "users"), counts_t, batch_id)
-        write_batch(requests.select("submission_id"), done_t, batch_id)
+        days = before.union(run.register().select("day", "submissions", "users")).groupBy("day")
+        totals = days.agg(F.sum("submissions").alias("submissions"), F.sum("users").alias("users"))
+        write_batch(totals.coalesce(1), totals_t, batch_id)
         requests.unpersist()
 
-    stream = submissions.filter(F.col("form") == "account_request")
+    stream = submissions.filter(F.col("form") == "account_request").dropDuplicates(["submission_id"])
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{out_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if trigger_now else writer
     return writer.start()
@@ -52,23 +54,10 @@ def users_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_all(spark, f"{out_dir}/users", USERS_SCHEMA).drop("submitted_at")
 
 
-def start_day_counters(spark: SparkSession, out_dir: str, trigger_now: bool = True):
-    """Running per-business-day totals over the counts of all intake batches.
-
-    New counts start an update, which sums what each batch's folder holds then. A batch that is
-    written again replaces its folder, so it is never counted twice.
-    """
-    counts = spark.readStream.schema(COUNTS_SCHEMA).parquet(f"{out_dir}/day_counts/batch=*")
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        totals = read_all(spark, f"{out_dir}/day_counts", COUNTS_SCHEMA).groupBy("day").agg(
-            F.sum("submissions").cast("long").alias("submissions"), F.sum("users").cast("long").alias("users")
-        )
-        totals.write.mode("overwrite").parquet(f"{out_dir}/day_totals")
-
-    writer = counts.writeStream.foreachBatch(publish).option("checkpointLocation", f"{out_dir}/checkpoint_totals")
-    writer = writer.trigger(availableNow=True) if trigger_now else writer
-    return writer.start()
+def day_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Accepted submissions and users per business day, after the newest batch."""
+    totals = read_all(spark, f"{out_dir}/day_totals", TOTALS_SCHEMA, last=True)
+    return totals.select("day", "submissions", "users")
 
 
 def _run(spark: SparkSession, root: str) -> str:
@@ -84,6 +73,4 @@ def run_account_intake_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_intake_day_counters_stream(spark: SparkSession, root: str) -> DataFrame:
-    out = _run(spark, root)
-    await_done(start_day_counters(spark, out))
-    return spark.read.parquet(f"{out}/day_totals")
+    return day_totals(spark, _run(spark, root))

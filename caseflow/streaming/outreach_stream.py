@@ -1,84 +1,53 @@
 """Current outreach events kept up to date from the change stream.
 
-Event fields (area, times, partners) are computed with Spark expressions first; the
-stateful step only decides, per response id, whether the newest change of a micro-batch
-is newer than the last one applied. It keeps that last (submitted_at, submission_id) and
-the current event in state without expiry, so stale and repeated changes are ignored
-whatever order they arrive in. Each batch upserts the emitted responses into a new
-snapshot of the event table and rewrites the partner table from it.
+The stream's state holds the newest change of each response, by (submitted_at, submission_id),
+so stale and repeated changes have no effect whatever order they arrive in. Each micro-batch
+appends the state of the responses that it touched; readers take the newest row of each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from caseflow.plans.outreach import ACTIVE, changes, event_times
-from caseflow.session import ship_package
-from caseflow.streaming.common import await_done, read_all, read_before, run_folder, table_stream, write_batch
+from caseflow.plans.outreach import ACTIVE, FORM, event_times, typed_changes
+from caseflow.streaming.common import await_done, read_all, run_folder, table_stream, write_batch
 
 FIELDS = ["title", "borough", "start", "end", "partners"]
 EVENT_SCHEMA = (
     "response_id string, title string, borough string, start string, end string, partners array<string>, "
     "active boolean, submitted_at timestamp, submission_id bigint"
 )
-STATE_SCHEMA = "order_us bigint, submission_id bigint"
 
 
-def _latest(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    newest = batch.sort_values(["_us", "submission_id"]).iloc[-1]
-    order = (int(newest["_us"]), int(newest["submission_id"]))
-    if state.exists and order <= tuple(state.get):
-        return
-    state.update(order)
-    row = {c: [newest[c]] for c in ["response_id", *FIELDS, "submitted_at", "submission_id"]}
-    row["active"] = [newest["status"] == ACTIVE]
-    yield pd.DataFrame(row)[[c.split()[0] for c in EVENT_SCHEMA.split(", ")]]
+def _newest(changes: DataFrame) -> DataFrame:
+    """The newest change of each response."""
+    change = F.struct(*[c.split()[0] for c in EVENT_SCHEMA.split(", ")])
+    newest = F.max_by(change, F.struct("submitted_at", "submission_id"))
+    return changes.groupBy("response_id").agg(newest.alias("e")).select("e.*")
 
 
 def start(spark: SparkSession, submissions: DataFrame, out_dir: str, trigger_now: bool = True):
-    ship_package(spark)
-    events_t, partners_t = f"{out_dir}/events", f"{out_dir}/partners"
-    ch = event_times(changes(submissions.filter(F.col("form") == "outreach_event")))
-    keyed = ch.select("response_id", "status", *FIELDS, "submitted_at", "submission_id", F.unix_micros("submitted_at").alias("_us"))
-    updates = keyed.groupBy("response_id").applyInPandasWithState(
-        _latest, EVENT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Two outputs read the micro-batch; keep it so the state function runs once per batch
-        # (a lost cached block is recomputed from the same state version).
-        batch = batch.persist()
-        before = read_before(spark, events_t, batch_id, EVENT_SCHEMA)
-        # Only the newest committed version of each response counts.
-        current = before.groupBy("response_id").agg(
-            F.max_by(F.struct(*[c.split()[0] for c in EVENT_SCHEMA.split(", ")]), F.struct("submitted_at", "submission_id")).alias("e")
-        ).select("e.*")
-        merged = current.join(batch.select("response_id"), "response_id", "left_anti").unionByName(batch)
-        write_batch(batch, events_t, batch_id)
-        partners = merged.filter("active").select(
-            "response_id", F.explode(F.array_distinct("partners")).alias("partner"), "title", "borough", "start"
-        )
-        partners.write.mode("overwrite").parquet(f"{partners_t}/batch={batch_id}")
-        batch.unpersist()
-
-    writer = updates.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/checkpoint")
+    changes = event_times(typed_changes(submissions.filter(F.col("form") == FORM)))
+    updates = _newest(changes.withColumn("active", F.col("status").eqNullSafe(ACTIVE)))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out_dir}/events", batch_id)
+
+    writer = updates.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", f"{out_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if trigger_now else writer
     return writer.start()
 
 
 def current_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The event table: newest emitted version of each response, active ones only."""
-    allv = read_all(spark, f"{out_dir}/events", EVENT_SCHEMA)
-    latest = allv.groupBy("response_id").agg(
-        F.max_by(F.struct(*[c.split()[0] for c in EVENT_SCHEMA.split(", ")]), F.struct("submitted_at", "submission_id")).alias("e")
-    ).select("e.*")
-    return latest.filter("active").select("response_id", *FIELDS)
+    """The event table: the newest change of each response, active ones only."""
+    return _newest(read_all(spark, f"{out_dir}/events", EVENT_SCHEMA)).filter("active").select("response_id", *FIELDS)
+
+
+def current_partners(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The partner table: a row for each community partner of each current event."""
+    partner = F.explode(F.array_distinct("partners")).alias("partner")
+    return current_events(spark, out_dir).select("response_id", partner, "title", "borough", "start")
 
 
 def run_outreach_event_stream(spark: SparkSession, root: str) -> DataFrame:

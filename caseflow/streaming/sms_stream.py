@@ -2,8 +2,9 @@
 
 Landed files arrive as rows of a file-source stream. Each micro-batch keeps the SMS
 files not yet present in the responses table, loads them with the batch job's logic and
-writes them as that batch's output; the checkpoint records progress, so a restart
-resumes without reloading, and a replayed batch overwrites its own attempt.
+writes them as that batch's output, with the names of the loaded files beside it; the
+checkpoint records progress, so a restart resumes without reloading, and a replayed batch
+overwrites its own attempt.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.plans.sms import RESPONSE_COLUMNS, raw_rows, responses, sms_files, unseen_files
+from caseflow.session import temporary_tables
 from caseflow.streaming.common import await_done, read_all, read_before, run_folder, table_stream, write_batch
 
 RESPONSES_SCHEMA = (
@@ -20,14 +22,17 @@ RESPONSES_SCHEMA = (
 
 def start(spark: SparkSession, landing: DataFrame, crosswalk: DataFrame, out_dir: str, trigger_now: bool = True):
     """Start the load; ``landing`` is a streaming DataFrame of landed files."""
-    target = f"{out_dir}/responses"
+    target, names = f"{out_dir}/responses", f"{out_dir}/loaded_files"
 
+    @temporary_tables()
     def load(batch: DataFrame, batch_id: int) -> None:
         files = sms_files(batch)
-        loaded = read_before(spark, target, batch_id, RESPONSES_SCHEMA)
+        loaded = read_before(spark, names, batch_id, "filename string")
         new = unseen_files(files, loaded).dropDuplicates(["path"])
         rows = responses(raw_rows(new), crosswalk).select(*RESPONSE_COLUMNS)
         write_batch(rows, target, batch_id)
+        written = spark.read.schema(RESPONSES_SCHEMA).parquet(f"{target}/batch={batch_id}")
+        write_batch(written.select("filename").distinct(), names, batch_id)
 
     writer = landing.writeStream.foreachBatch(load).option("checkpointLocation", f"{out_dir}/checkpoint")
     writer = writer.trigger(availableNow=True) if trigger_now else writer

@@ -1,9 +1,12 @@
 """Streams equal their batch jobs over several micro-batches and a restart from the checkpoint."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from caseflow.plans import intake, outreach, sms, training
+from caseflow.session import checkpoint_dir
 from caseflow.sources.tables import Tables
 from caseflow.streaming import intake_stream, outreach_stream, sms_stream, training_stream
 from caseflow.streaming.common import await_done, table_stream
@@ -20,31 +23,45 @@ def rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
+def forget_last_commit(checkpoint):
+    """Make a stream run its last micro-batch again, as after a failure just before its commit."""
+    commits = [p for p in Path(checkpoint, "commits").iterdir() if p.name.isdigit()]
+    last = max(commits, key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def stored_tables(spark):
+    """Intermediate tables in the checkpoint folder."""
+    return set(Path(checkpoint_dir(spark).removeprefix("file:"), "tables").glob("*"))
+
+
 def test_intake_stream_equals_batch_with_restart(spark, data_dir, scratch):
     t = Tables(spark, f"{data_dir}/sf0.001")
     split_table(spark, t.form_submissions, f"{scratch}/in", "form_submissions", "submission_id", 4)
     out = f"{scratch}/out"
     src = table_stream(spark, f"{scratch}/in", "form_submissions", max_files=1)
     await_done(intake_stream.start(spark, src, t.upload_rows, t.sheet_rows, out))
-    # A restart with nothing new adds nothing.
+    # A restart that repeats the last batch, with nothing new, adds nothing.
+    forget_last_commit(f"{out}/checkpoint")
     src = table_stream(spark, f"{scratch}/in", "form_submissions", max_files=1)
     await_done(intake_stream.start(spark, src, t.upload_rows, t.sheet_rows, out))
     cols = ["uid", "submission_id", "batch_id", "email", "org_id"]
     batch = intake.Intake(intake.account_requests(t.form_submissions), t.upload_rows, t.sheet_rows).users()
     streamed = intake_stream.users_table(spark, out)
     assert rows(streamed, cols) == rows(batch, cols)
-    await_done(intake_stream.start_day_counters(spark, out))
     reg = intake.Intake(intake.account_requests(t.form_submissions), t.upload_rows, t.sheet_rows).register()
-    totals = spark.read.parquet(f"{out}/day_totals")
+    totals = intake_stream.day_totals(spark, out)
     assert rows(totals, ["day", "submissions", "users"]) == rows(reg, ["day", "submissions", "users"])
 
 
 def test_training_stream_equals_batch(spark, data_dir, scratch):
     t = Tables(spark, f"{data_dir}/sf0.001")
-    split_table(spark, t.form_submissions, f"{scratch}/in", "form_submissions", "submission_id", 3)
-    out = f"{scratch}/out"
+    split_table(spark, t.form_submissions, f"{scratch}/in", "form_submissions", "submission_id", 10)
+    out, tables = f"{scratch}/out", stored_tables(spark)
     await_done(training_stream.start(spark, table_stream(spark, f"{scratch}/in", "form_submissions", max_files=1), t.sheet_rows, out))
     cols = ["signup_id", "submission_id", "slot", "link"]
+    assert stored_tables(spark) == tables  # ten micro-batches leave no intermediate tables
     assert rows(training_stream.roster_table(spark, out), cols) == rows(training.rosters(t.form_submissions, t.sheet_rows), cols)
 
 
@@ -56,6 +73,8 @@ def test_outreach_stream_equals_batch(spark, data_dir, scratch):
     cols = ["response_id", "title", "borough", "start", "end"]
     batch = outreach.current_events(outreach.changes(t.form_submissions), t.sheet_rows)
     assert rows(outreach_stream.current_events(spark, out), cols) == rows(batch, cols)
+    cols = ["response_id", "partner"]
+    assert rows(outreach_stream.current_partners(spark, out), cols) == rows(outreach.partner_rows(outreach.changes(t.form_submissions)), cols)
 
 
 def test_sms_stream_loads_each_file_once(spark, data_dir, scratch):
