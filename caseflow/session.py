@@ -59,7 +59,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (decoders and state functions run there).
+    """Make this package importable by Python workers (file decoders and text operators run there).
 
     The package is zipped once per application and added with ``addPyFile``, which Spark
     copies to every executor; where the package is already installed this is harmless.
