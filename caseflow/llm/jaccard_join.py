@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from math import e, exp, factorial
 
 import numpy as np
 import pyarrow as pa
@@ -88,22 +87,33 @@ def bands(size: int, percent: int) -> Iterator[tuple[int, int, int]]:
         more = max(least + 1, least * 7 // 5)
         high = -(-percent * more // other) - 1
         if size * percent <= high * 100:
-            yield least, more + SPARE_PARTS, _least_shingles(more + SPARE_PARTS, percent)
+            yield least, more + SPARE_PARTS, _least_shingles(low, high, more + SPARE_PARTS, percent)
         least = more
 
 
 @cache
-def _least_shingles(parts: int, percent: int) -> int:
-    """How many shingles a part must have to count.
-
-    Parts with few shingles agree in texts that have little in common. Differences fall into
-    parts at random, so about one part in e has none; the more parts a band has, the more of
-    them may be left out while at least ``SURE_PARTS`` are still expected to agree.
+def _least_shingles(low: int, high: int, parts: int, percent: int) -> int:
+    """How many shingles a part must have to count, in a band for smaller sets of ``low`` to ``high`` shingles.
+
+    Parts with few shingles agree in texts that have little in common. They are left out as long
+    as ``SURE_PARTS`` counted ones are still expected to agree in every link of the band. Fewest
+    agree in links at an end of the band: between the largest sets, which differ most, or between
+    the smallest, whose parts hold least. If each of two sets has shingles that the other lacks,
+    they share fewer than the smaller one has.
     """
-    mean, least, share = percent / (100 - percent), 0, 1.0
-    while parts / e * (share := share - exp(-mean) * mean**least / factorial(least)) >= SURE_PARTS:
+    ends = [low * 2 * percent // (100 + percent), high]
+    return max(1, min(_least_at(common, common * (100 - percent) / percent, parts) for common in ends))
+
+
+def _least_at(common: int, differences: float, parts: int) -> int:
+    """The most shingles that a part may need, for links with so many common shingles and differences."""
+    empty = 1 - 1 / parts
+    same, least = parts * empty**differences, 0
+    exactly, share = empty**common, 1.0  # of the parts: with just ``least`` common shingles, with as many or more
+    while same * (share := share - exactly) >= SURE_PARTS:
+        exactly *= (common - least) / (least + 1) / (parts - 1)
         least += 1
-    return max(1, least)
+    return least
 
 
 def _part_hashes(x: np.ndarray, percent: int) -> Iterator[np.ndarray]:
