@@ -3,7 +3,9 @@
 Known forms are assignments to names such as ``password``, cloud access keys and long
 hexadecimal strings. Other secrets are found by entropy: a window slides over each long string
 without spaces, and the counts of its characters are updated by the one that enters and the
-one that leaves. Strings that are random but public, such as UUIDs, are on an allow-list.
+one that leaves. Random strings from a small alphabet have less entropy, so each alphabet has
+its own limit. Letters that follow each other as in ordinary words don't count as random.
+Strings that are random but public, such as UUIDs, are on an allow-list.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 from math import log2
 
 import pandas as pd
@@ -27,8 +30,21 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
-#: Bits per character from which a window looks random, by the characters that the string uses.
-CLASSES = ((re.compile(r"[0-9]+"), 4.0), (re.compile(r"[0-9a-fA-F]+"), 3.0), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9))
+#: Bits per character from which a window looks random, for the characters that it uses. About 99 in
+#: 100 random windows reach them. The last class that holds a window decides.
+CLASSES = (
+    (CANDIDATE, 3.6),
+    (re.compile(r"[a-z0-9]{%d,}|[A-Z0-9]{%d,}" % (WINDOW, WINDOW)), 3.2),
+    (re.compile(r"[0-9a-f]{%d,}|[0-9A-F]{%d,}" % (WINDOW, WINDOW)), 2.8),
+    (re.compile(r"[0-9]{%d,}" % WINDOW), 2.45),
+)
+#: Letters, each with those that often follow it in words of European languages.
+FOLLOWERS = """abcdghilmnprstuvy baeilou cacehiklortu daeilosu eacdefgilmnpqrstvx faefiorstu gehinrsu haeilnort iabcdefglmnoprstvz
+    kei ladeilostuy mabeimopu nacdefginostuv obcdgklmnoprstuvw paefhiloprstu qu racdegimnorstuy sacehiopstuy tacehilorstuy
+    uabceilmnprst vaei waei xpt yp ze"""
+WORD_PAIRS = frozenset(row[0] + letter for row in FOLLOWERS.split() for letter in row[1:])
+#: A window with so many pairs of letters is ordinary text if so large a part of them is in ``WORD_PAIRS``.
+LEAST_PAIRS, WORD_SHARE = 5, 0.7
 #: Public strings that look random: UUIDs, digests named as such, and values marked as examples.
 ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|sha(1|256|512)[-_=].*|.*(example|placeholder|changeme|xxxx).*", re.IGNORECASE)
 _TERMS = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
@@ -77,22 +93,32 @@ def scan(text: str) -> list[tuple[str, int, int]]:
 
 
 def random_spans(value: str) -> list[tuple[int, int]]:
-    """Parts of the string covered by windows whose entropy reaches the limit of its character class."""
-    if not any(map(str.isdigit, value)):
+    """Parts of the string covered by windows that look random for their alphabet and aren't ordinary words."""
+    if len(value) < WINDOW:
         return []
-    limit = next(bits for chars, bits in CLASSES if chars.fullmatch(value))
+    limits = [0.0] * (len(value) - WINDOW + 1)
+    for chars, bits in CLASSES:
+        for m in chars.finditer(value):
+            limits[m.start() : m.end() - WINDOW + 1] = [bits] * (len(m[0]) - WINDOW + 1)
+    letters = ["".join(pair) for pair in pairwise(value.lower())]
+    pairs = list(accumulate(map(str.isalpha, letters), initial=0))
+    usual = list(accumulate((pair in WORD_PAIRS for pair in letters), initial=0))
     # The entropy is log2(WINDOW) - total / WINDOW, where total sums n * log2(n) over the counts.
     counts = Counter(value[:WINDOW])
     total = sum(_TERMS[n] for n in counts.values())
     spans: list[tuple[int, int]] = []
-    for end in range(WINDOW, len(value) + 1):
-        if end > WINDOW:
-            for char, step in ((value[end - 1 - WINDOW], -1), (value[end - 1], 1)):
+    for start, limit in enumerate(limits):
+        end = start + WINDOW
+        if start:
+            for char, step in ((value[start - 1], -1), (value[end - 1], 1)):
                 total += _TERMS[counts[char] + step] - _TERMS[counts[char]]
                 counts[char] += step
         if log2(WINDOW) - total / WINDOW >= limit:
-            if spans and end - WINDOW <= spans[-1][1]:
+            n = pairs[end - 1] - pairs[start]
+            if n >= LEAST_PAIRS and usual[end - 1] - usual[start] >= WORD_SHARE * n:
+                continue
+            if spans and start <= spans[-1][1]:
                 spans[-1] = (spans[-1][0], end)
             else:
-                spans.append((end - WINDOW, end))
+                spans.append((start, end))
     return spans
