@@ -46,7 +46,8 @@ WORD_PAIRS = frozenset(row[0] + letter for row in FOLLOWERS.split() for letter i
 #: A window with so many pairs of letters is ordinary text if so large a part of them is in ``WORD_PAIRS``.
 LEAST_PAIRS, WORD_SHARE = 5, 0.7
 #: Public strings that look random: UUIDs, digests named as such, and values marked as examples.
-ALLOWED = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|sha(1|256|512)[-_=].*|.*(example|placeholder|changeme|xxxx).*", re.IGNORECASE)
+UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+ALLOWED = re.compile(r"sha(1|256|512)[-_=].*|.*(example|placeholder|changeme|xxxx).*", re.IGNORECASE)
 _TERMS = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
 
 
@@ -84,14 +85,28 @@ def scan(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", m.start(), m.end()) for m in assigned if len(m[2]) >= 6]
     found += [("access", m.start(), m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
-    known = list(found)
-    for m in CANDIDATE.finditer(text):
-        if not ALLOWED.fullmatch(m[0]):
-            spans = ((m.start() + a, m.start() + b) for a, b in random_spans(m[0]))
-            found += [("entropy", a, b) for a, b in spans if all(b <= c or d <= a for _, c, d in known)]
+    strings = [m.span() for m in CANDIDATE.finditer(text)]
+    public = [m.span() for a, b in strings for m in UUID.finditer(text, a, b)]
+    for start, end in _without(strings, sorted(public + [(a, b) for _, a, b in found])):
+        value = text[start:end]
+        if not ALLOWED.fullmatch(value):
+            found += [("entropy", start + a, start + b) for a, b in random_spans(value)]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _without(strings: list[tuple[int, int]], known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of the strings outside known spans: a second secret may be joined to one. Both are in order."""
+    k = 0
+    for start, end in strings:
+        while k < len(known) and known[k][0] < end:
+            if start < known[k][0]:
+                yield start, known[k][0]
+            start = max(start, known[k][1])
+            k += 1
+        if start < end:
+            yield start, end
+
+
 def random_spans(value: str) -> list[tuple[int, int]]:
     """Parts of the string covered by windows that look random for their alphabet and aren't ordinary words."""
     if len(value) < WINDOW:
