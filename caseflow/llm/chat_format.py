@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import groupby
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from caseflow.session import ship_package
 
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
+#: Field for a record that Spark's JSON reader refuses.
+UNREAD = "_unread"
 
 
 @dataclass(frozen=True)
@@ -93,27 +95,42 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
 
     ``records`` has ``conv_id``, ``turn`` (the record's place in the conversation) and ``record``
     (JSON). ``part`` numbers the turns of one record. Missing roles and texts become empty
-    strings, and an empty list of turns gives no row. A record that is not valid JSON or has an unknown schema gives one row whose
+    strings, and an empty list of turns gives no row. A record that can't be read as JSON or has an unknown schema gives one row whose
     ``role`` is null and whose ``text`` is the record itself, so that it can be looked at.
     """
-    turns = F.array(F.struct(F.lit(None).cast("string").alias("role"), F.coalesce("record", F.lit("")).alias("text")))
+    whole = F.array(F.struct(F.lit(None).cast("string").alias("role"), F.coalesce("record", F.lit("")).alias("text")))
+    turns = whole
     for layout in layouts:
-        turns = F.when(F.col("fingerprint") == fingerprint(layout.fields), _turns(layout)).otherwise(turns)
+        found = F.when(F.col("parsed").isNotNull(), _turns(layout, _from_variant)).otherwise(_turns_of_text(layout))
+        turns = F.when(F.col("fingerprint") == fingerprint(layout.fields), F.coalesce(found, whole)).otherwise(turns)
     found = with_fingerprint(records).withColumn("parsed", F.try_parse_json("record")).select("conv_id", "turn", F.posexplode(turns).alias("part", "_turn"))
     return found.select("conv_id", "turn", "part", "_turn.role", "_turn.text")
 
 
-def _turns(layout: Layout) -> Column:
-    def get(path: str, kind: str) -> Column:
-        return F.try_variant_get("parsed", f"$.{path}", kind)
+def _from_variant(path: str, kind: str) -> Column:
+    return F.try_variant_get("parsed", f"$.{path}", kind)
 
+
+def _turns_of_text(layout: Layout) -> Column:
+    """The turns of a record that a variant can't hold, as it is too long or repeats a field; null if it can't be read."""
+    kinds = {layout.each: _list_of_turns(layout)} if layout.each else dict.fromkeys([path for _, path in layout.parts] or [layout.role, layout.text], "string")
+    schema = ", ".join(f"`{path}` {kind}" for path, kind in kinds.items())
+    read = F.from_json("record", f"{schema}, {UNREAD} string", {"maxStringLen": str(2**31 - 1), "columnNameOfCorruptRecord": UNREAD})
+    return F.when(read[UNREAD].isNull(), _turns(layout, lambda path, kind: read[path]))
+
+
+def _list_of_turns(layout: Layout) -> str:
+    return f"array<struct<`{layout.role}` string, `{layout.text}` string>>"
+
+
+def _turns(layout: Layout, get: Callable[[str, str], Column]) -> Column:
     def turn(role: Column, text: Column) -> Column:
         role = F.coalesce(role, F.lit(""))
         known = F.create_map(*(F.lit(x) for pair in ROLE_NAMES.items() for x in pair))
         return F.struct(F.coalesce(F.try_element_at(known, role), role).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
     if layout.each:
-        return F.transform(get(layout.each, f"array<struct<`{layout.role}` string, `{layout.text}` string>>"), lambda x: turn(x[layout.role], x[layout.text]))
+        return F.transform(get(layout.each, _list_of_turns(layout)), lambda x: turn(x[layout.role], x[layout.text]))
     if layout.parts:
         return F.array(*(turn(F.lit(role), get(path, "string")) for role, path in layout.parts))
     return F.array(turn(get(layout.role, "string"), get(layout.text, "string")))
