@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.llm.other_columns import join_keys, with_keys
 from caseflow.llm.texts import ALPHANUMERIC, blocks
 from caseflow.session import lineage_cut, release, ship_package
 
@@ -75,8 +76,8 @@ def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that aren't contaminated, with all their columns."""
-    return docs.join(contamination(docs, items).where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The documents that aren't contaminated, with all their columns. Each text under a shared or null ``doc_id`` is judged for itself."""
+    return join_keys(docs, contamination(with_keys(docs), items).where("contaminated"), "left_anti")
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

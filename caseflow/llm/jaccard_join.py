@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.components import components
+from caseflow.llm.other_columns import join_keys, text_hash
 from caseflow.llm.texts import blocks, mix, shingle_sets
 from caseflow.session import lineage_cut, ship_package
 
@@ -37,7 +38,7 @@ SURE_PARTS = 20
 def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, tile_sets: int = TILE_SETS) -> DataFrame:
     """One row per document with the class of documents that links connect it to.
 
-    ``docs`` has ``doc_id`` (an integer, not null) and ``text``; other columns are ignored.
+    ``docs`` has ``doc_id`` (an integer) and ``text``; other columns are ignored.
     Two documents link when ``100 * |intersection| >= percent * |union|`` holds for their sets
     of distinct ``words``-word shingles. Words lie between white space, A-Z count as a-z. A
     text of fewer words has its whole sequence as its one shingle. A null, empty or blank
@@ -46,33 +47,46 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, tile_set
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable
     by links. Repeated rows are returned as often as they occur.
     """
+    return _first_of_class(docs, words, percent, tile_sets).select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
+def _first_of_class(docs: DataFrame, words: int, percent: int, tile_sets: int = TILE_SETS) -> DataFrame:
+    """Per document ``doc_id``, ``text_hash``, ``n_shingles`` and ``first``, the id and text hash of its class's first document.
+
+    Rows without an id come last.
+    """
     ship_package(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    schema = "doc_id long, n_shingles long, node long, parts array<long>"
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_hash().alias("text_hash"), F.col("text").cast("string").alias("text"))
+    schema = "doc_id long, text_hash long, n_shingles long, node long, parts array<long>"
     read = lineage_cut(docs.mapInArrow(lambda batches: _signatures(batches, words, percent), schema))
-    members = read.select("doc_id", "n_shingles", "node")
+    members = read.select("doc_id", "text_hash", "n_shingles", "node", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash").alias("first"))
 
     parts = read.where("size(parts) > 0").select("node", F.explode("parts").alias("part"))
     lowest = F.first("node").over(Window.partitionBy("part").orderBy("node"))
     groups = components(parts.select("node", lowest.alias("low")))
     groups = groups.union(groups.select("root", "root").distinct())
 
-    nodes = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    nodes = members.where("node is not null").groupBy("node").agg(F.min("first").alias("first"), F.first("n_shingles").alias("size"))
     nodes = lineage_cut(nodes)
     tiles = _tiles(groups.join(nodes, "node"), percent, tile_sets)
-    pairs = tiles.join(docs, "doc_id").groupBy("root", "row", "col").applyInArrow(lambda t: _links(t, words, percent), "a long, b long")
+    own = F.col("first.text_hash").eqNullSafe(F.col("text_hash")) & F.col("first.doc_id").eqNullSafe(F.col("doc_id"))
+    pairs = tiles.join(docs, own).select("root", "row", "col", "node", "text").groupBy("root", "row", "col").applyInArrow(lambda t: _links(t, words, percent), "a long, b long")
     classes = components(pairs)
 
-    named = nodes.join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "doc_id")
-    lowest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = lineage_cut(named.join(lowest, "root").select("node", "component_id"))
-    return members.join(named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    named = nodes.join(classes, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "first")
+    lowest = named.groupBy("root").agg(F.min("first").alias("lowest"))
+    named = lineage_cut(named.join(lowest, "root").select("node", "lowest"))
+    return members.join(named, "node", "left").select("doc_id", "text_hash", "n_shingles", F.coalesce("lowest", "first").alias("first"))
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep of each class of near copies the document with the smallest ``doc_id``, once, with all its columns."""
-    classes = jaccard_classes(docs, words, percent)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep of each class of near copies the document with the smallest ``doc_id``, once, with all its columns.
+
+    Texts that share a ``doc_id``, or have none, are documents of their own.
+    """
+    classes = _first_of_class(docs, words, percent)
+    kept = classes.where("doc_id <=> first.doc_id and text_hash = first.text_hash").select(F.struct("doc_id", "text_hash").alias("doc_id")).distinct()
+    return join_keys(docs, kept, "left_semi").withColumn("_text_hash", text_hash()).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
 
 
 def bands(size: int, percent: int) -> Iterator[tuple[int, int, int]]:
@@ -150,8 +164,8 @@ def _signatures(batches: Iterator[pa.RecordBatch], words: int, percent: int) ->
                 parts.append(np.concatenate(own).view(np.int64) if own else np.zeros(0, np.int64))
             ends = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(first, len(texts)), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(parts))],
-                ["doc_id", "n_shingles", "node", "parts"],
+                [*(batch.column(c).slice(first, len(texts)) for c in ("doc_id", "text_hash")), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(ends, np.concatenate(parts))],
+                ["doc_id", "text_hash", "n_shingles", "node", "parts"],
             )
 
 
@@ -166,7 +180,7 @@ def _tiles(sets: DataFrame, percent: int, tile_sets: int) -> DataFrame:
     row, col = block.select("root", F.col("block").alias("row"), "high"), block.select("root", F.col("block").alias("col"), "low")
     tiles = row.join(col, "root").where((F.col("row") <= F.col("col")) & (F.col("low") * percent <= F.col("high") * 100))
     use = tiles.select("root", "row", "col", F.explode(F.array_distinct(F.array("row", "col"))).alias("block"))
-    return sets.join(use, ["root", "block"]).select("root", "row", "col", "doc_id", "node", "block")
+    return sets.join(use, ["root", "block"]).select("root", "row", "col", "first", "node", "block")
 
 
 def _links(tile: pa.Table, words: int, percent: int) -> pa.Table:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.llm.other_columns import join_keys, with_keys
 from caseflow.llm.texts import NOT_SPACE, blocks, distinct, mix, runs_of
 from caseflow.session import lineage_cut, ship_package
 
@@ -72,8 +73,8 @@ def quality_report(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass all rules, with all their columns."""
-    return docs.join(judge(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The documents that pass all rules, with all their columns. Each text under a shared or null ``doc_id`` is judged for itself."""
+    return join_keys(docs, judge(with_keys(docs, "lang", "source")).where("not kept"), "left_anti")
 
 
 def _limits(stats: DataFrame) -> DataFrame:
