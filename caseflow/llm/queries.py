@@ -1,14 +1,16 @@
-"""The corpus operators over a folder of tables: ``documents``, ``benchmark``, ``labels`` and ``pages``."""
+"""The corpus operators over a folder of tables: ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caseflow.llm.decontamination import contamination_report
 from caseflow.llm.importance_sampling import quality_sample
 from caseflow.llm.jaccard_join import jaccard_classes
 from caseflow.llm.language_id import identify
 from caseflow.llm.line_dedup import line_report
+from caseflow.llm.nearest_neighbours import nearest
 from caseflow.llm.quality_rules import quality_report
 from caseflow.llm.secret_scan import secret_report
 from caseflow.llm.sharding import shard_report
@@ -59,3 +61,8 @@ def run_source_mixing(spark: SparkSession, folder: str) -> DataFrame:
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the lines that many documents share."""
     return line_report(read_table(spark, folder, "documents"))
+
+
+def run_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all vectors for every twentieth id."""
+    return nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
