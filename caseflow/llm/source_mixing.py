@@ -1,10 +1,11 @@
 """Mix sources to target weights by a low-discrepancy schedule.
 
-The mix is a sequence of slots. Slot ``i`` has the point ``i`` times the golden ratio, modulo
-one; the source whose share of the cumulative weights covers the point gets the slot. Such
-points spread evenly, so every stretch of the mix has nearly the target weights. Each source's
-documents are shuffled, joined end to end and cut into blocks of equal length; the source's
-n-th slot takes its n-th block. A source that must give more than it has is read again.
+The mix is a sequence of slots of equal length. Laid side by side, the sources' targets are as
+long as the mix. Each slot has a point on this line, and the source whose target covers it gets the
+slot. The points are one slot apart and are taken in van der Corput order, so every stretch of
+the mix has nearly the target weights. Each source's documents are shuffled, joined end to end
+and cut into blocks as long as a slot; the source's n-th slot takes its n-th block. A source
+that must give more than it has is read again.
 """
 
 from __future__ import annotations
@@ -17,14 +18,17 @@ from caseflow.llm.running_totals import with_total_before
 from caseflow.operators.lookup import bounded_broadcast
 from caseflow.session import lineage_cut
 
-GOLDEN = 0.6180339887498949
-#: Words of a block, until the mix has ``MAX_SLOTS`` slots; from there on blocks grow with the corpus.
+#: Words of a block. A corpus that would have fewer than ``LEAST_SLOTS`` of them gets shorter ones.
 BLOCK_WORDS = 2048
-MAX_SLOTS = 1 << 16
+LEAST_SLOTS = 1 << 16
 #: A source gives each document at most so often.
 MAX_PASSES = 3
 #: Parts into which a source's documents are dealt for shuffling.
 CELLS = 1024
+#: Stretches of the line of targets by which points find their sources.
+STRETCHES = 4096
+#: Slots that are numbered in one task.
+CELL_SLOTS = 1 << 20
 ADDED = ("size", "source_size", "target", "source_number", "pieces", "taken")
 
 
@@ -38,8 +42,9 @@ def mix_sources(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Returns all columns of ``docs`` with ``size`` (words between white space; 0 for null),
     ``source_size``, ``target`` (words the source should give), ``source_number``, ``pieces``
     (``block`` of the source, and the words from ``first`` to ``last`` of the document in it, the
-    last exclusive) and ``taken`` (words in all pieces). The second table has ``source_number``,
-    ``block`` and ``at``, the place in the mix of each block.
+    last exclusive) and ``taken`` (words in all pieces). The second table has a row for each slot:
+    ``source_number``, ``block`` and ``at``, by which the mix is ordered. The slots that a source
+    wins decide how many of its blocks are taken, so it gives its target to within a block.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     rows = pack(docs, "doc_id", "source", "text").withColumn("size", words)
@@ -49,7 +54,7 @@ def mix_sources(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _place(rows: DataFrame, slim: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Mix ``rows``, which have ``doc_id``, ``source`` and ``size``; ``slim`` has these columns alone."""
-    sources, slots = _schedule(slim)
+    sources, slots, block_words = _schedule(slim)
     sources = bounded_broadcast(sources.withColumnRenamed("source", "_source"))
     cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).cast("int")
     rows, slim = (x.join(sources, F.expr("source <=> _source")).withColumn("_cell", cell) for x in (rows, slim))
@@ -59,12 +64,12 @@ def _place(rows: DataFrame, slim: DataFrame) -> tuple[DataFrame, DataFrame]:
         f"""flatten(transform(sequence(0, {MAX_PASSES - 1}), pass ->
             transform(
                 filter(
-                    sequence((pass * source_size + _start) div _block, (pass * source_size + _start + size - 1) div _block),
-                    n -> n * _block < _give and pass * source_size + _start < _give),
+                    sequence((pass * source_size + _start) div {block_words}, (pass * source_size + _start + size - 1) div {block_words}),
+                    n -> n < _won),
                 n -> named_struct(
                     'block', n,
-                    'first', greatest(n * _block - pass * source_size - _start, 0L),
-                    'last', least((n + 1) * _block - pass * source_size - _start, _give - pass * source_size - _start, size)))))"""
+                    'first', greatest(n * {block_words} - pass * source_size - _start, 0L),
+                    'last', least((n + 1) * {block_words} - pass * source_size - _start, size)))))"""
     )
     none = F.expr("filter(array(named_struct('block', 0L, 'first', 0L, 'last', 0L)), p -> false)")
     placed = placed.withColumn("pieces", F.when(F.col("size") > 0, pieces).otherwise(none))
@@ -72,17 +77,26 @@ def _place(rows: DataFrame, slim: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def in_order(docs: DataFrame) -> DataFrame:
-    """The mix itself: ``at`` (its order), ``doc_id``, and the words from ``first`` to ``last`` to be read there."""
+    """The mix itself: ``at`` (its order), ``doc_id``, and the words from ``first`` to ``last`` to be read there.
+
+    Pieces of one block share ``at`` and follow each other in any order.
+    """
     mixed, slots = mix_sources(docs.select("doc_id", "source", "text"))
     pieces = mixed.select("doc_id", "source_number", F.inline("pieces"))
     return pieces.join(slots, ["source_number", "block"]).select("at", "doc_id", "first", "last")
 
 
 def mixing_report(docs: DataFrame) -> DataFrame:
-    """One row per document: its size, its source's size and target, and the words taken from it."""
+    """One row per document: its size, its source's size and target, the words taken from it, and its place.
+
+    ``first_at`` is the place in the mix at which the document is first read, null if it never is.
+    """
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     slim = lineage_cut(docs.select("doc_id", "source", words.alias("size")))
-    return _place(slim, slim)[0].select("doc_id", "size", "source_size", "target", "taken")
+    placed, slots = _place(slim, slim)
+    placed = placed.withColumn("block", F.get("pieces", F.lit(0)).block).drop("pieces")
+    placed = placed.join(slots.withColumnRenamed("at", "first_at"), ["source_number", "block"], "left")
+    return placed.select("doc_id", "size", "source_size", "target", "taken", "first_at")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
@@ -92,8 +106,8 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     return unpack(mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))), docs, ("doc_id", "source", "text"))
 
 
-def _schedule(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A row per source with its number, size, target and length of blocks; and the place of each block."""
+def _schedule(docs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """A row per source with its number, size, target and blocks won; the block of each slot; and the words of a block."""
     everyone = Window.partitionBy()
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
@@ -105,19 +119,28 @@ def _schedule(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     left = F.sum("source_size").over(everyone) - F.coalesce(F.sum("_most").over(before), F.lit(0))
     sources = sources.withColumn("_level", left / F.sum("_weight").over(onwards))
     sources = sources.withColumn("target", F.least(F.col("_most").cast("double"), F.col("_weight") * F.max("_level").over(everyone)))
-    share = F.coalesce(F.try_divide(F.sum("target").over(Window.orderBy("source_number").rowsBetween(Window.unboundedPreceding, -1)), F.sum("target").over(everyone)), F.lit(0.0))
-    sources = lineage_cut(sources.withColumn("_from", share).withColumn("_give", F.round("target").cast("long")))
+    earlier = Window.orderBy("source_number").rowsBetween(Window.unboundedPreceding, -1)
+    sources = lineage_cut(sources.withColumn("_from", F.coalesce(F.sum("target").over(earlier), F.lit(0.0))))
 
     total = sources.agg(F.sum("source_size")).first()[0] or 0
-    slots = min(MAX_SLOTS, total // BLOCK_WORDS + 1)
-    # Each source also has a slot where its share begins, so that a very small one is not left out.
-    starts = sources.where("_give > 0").select(F.col("_from").alias("point"), (F.col("_from") * slots).alias("at"), F.col("source_number").alias("owner"))
-    points = docs.sparkSession.range(slots).select((F.col("id") * GOLDEN % 1).alias("point"), F.col("id").cast("double").alias("at"), F.lit(None).cast("int").alias("owner"))
-    owner = F.last("owner", ignorenulls=True).over(Window.orderBy("point", F.asc_nulls_last("owner")))
-    by_source = Window.partitionBy("source_number").orderBy("at")
-    dealt = starts.union(points).select("at", owner.alias("source_number"))
-    dealt = lineage_cut(dealt.withColumn("block", F.row_number().over(by_source).cast("long") - 1))
-    blocks = dealt.groupBy("source_number").agg(F.count("*").alias("_blocks"))
-    block = F.greatest(F.ceil(F.col("_give") / F.coalesce("_blocks", F.lit(1))), F.lit(1)).cast("long")
-    sources = sources.join(blocks, "source_number", "left")
-    return lineage_cut(sources.select("source", "source_number", "source_size", "target", "_give", block.alias("_block"))), dealt
+    block_words = min(BLOCK_WORDS, total // LEAST_SLOTS + 1)
+    slots = lineage_cut(_slots(sources, total, block_words))
+    won = slots.groupBy("source_number").agg(F.count("*").alias("_won"))
+    sources = sources.join(won, "source_number", "left")
+    return lineage_cut(sources.select("source", "source_number", "source_size", "target", F.coalesce("_won", F.lit(0)).alias("_won"))), slots, block_words
+
+
+def _slots(sources: DataFrame, total: int, block_words: int) -> DataFrame:
+    """Which source has each slot of a mix of ``total`` words, and which of the source's blocks it takes."""
+    count = -(-total // block_words)
+    width = max(1, count.bit_length())
+    turn = F.conv(F.reverse(F.lpad(F.bin("id"), width, "0")), 2, 10).cast("long")
+    stretch = max(1.0, total / STRETCHES)
+    points = sources.sparkSession.range(count).select(turn.alias("at"), (F.col("id") * block_words).cast("double").alias("_point"))
+    points = points.withColumn("_stretch", F.floor(F.col("_point") / stretch))
+    ends = F.lead("_from", 1, float(2 * total + 1)).over(Window.orderBy("source_number"))
+    covered = F.sequence(F.floor(F.col("_from") / stretch), F.floor(F.least("_to", F.lit(float(total))) / stretch))
+    lines = sources.select("source_number", "_from", ends.alias("_to")).withColumn("_stretch", F.explode(covered))
+    owned = points.join(bounded_broadcast(lines), "_stretch").where("_from <= _point and _point < _to")
+    owned = lineage_cut(owned.select("source_number", "at", F.floor(F.col("at") / CELL_SLOTS).alias("_cell")))
+    return with_total_before(owned, owned, "source_number", "_cell", ["at"], F.lit(1), "block").select("source_number", "block", "at")
