@@ -74,19 +74,20 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def lineage_cut(df: DataFrame) -> DataFrame:
+def lineage_cut(df: DataFrame, temporary: bool = True) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     Later stages (and retries after a lost executor) read these files instead of
-    recomputing the plan, so values that depend on partitioning stay fixed.
+    recomputing the plan, so values that depend on partitioning stay fixed. A table that isn't
+    ``temporary`` outlasts the ``temporary_tables`` block that it is made in.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
     cut = spark.read.parquet(path)
     cut._written_to = path
-    if (temporary := _TEMPORARY.get()) is not None:
-        temporary.append(cut)
+    if temporary and (written := _TEMPORARY.get()) is not None:
+        written.append(cut)
     return cut
 
 
