@@ -2,8 +2,9 @@
 
 Fixed rules reject texts that are too short or repeat themselves. For the rest, each measure
 is compared with what is usual where the document comes from: quantile sketches are built per
-language and source, merged upwards where a source has too few documents, and turned into a
-lower and an upper limit. Documents are then joined with the limits of their source.
+language and source, merged into those of each language and of all documents, and turned into a
+lower and an upper limit. The fewer documents a source has, the more its limits lean on those of
+its language. Documents are then joined with the limits of their source.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ MEASURES = {
 }
 #: Limits lie this many times the middle range (third minus first quartile) beyond the quartiles.
 SPREAD = 3.0
-#: A source with fewer documents takes the limits of its language, a rarer language those of all.
-MIN_SKETCHED = 200
+#: With so many documents, a source counts as much as its language in its limits, and a language as much as all documents.
+LEANING = 200
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -86,12 +87,16 @@ def _limits(stats: DataFrame) -> DataFrame:
     by_lang, overall = sketches.groupBy("lang").agg(*merged), sketches.agg(*merged)
     rows = sketches.alias("own").join(by_lang.alias("by_lang"), F.expr("own.lang <=> by_lang.lang")).join(F.broadcast(overall.alias("overall")))
 
-    def sketch(name: str) -> Column:
-        return F.when(F.col("own.n") >= MIN_SKETCHED, F.col(f"own.{name}")).when(F.col("by_lang.n") >= MIN_SKETCHED, F.col(f"by_lang.{name}")).otherwise(F.col(f"overall.{name}"))
+    def quartile(name: str, share: float) -> Column:
+        found = F.kll_sketch_get_quantile_double(f"overall.{name}", F.lit(share))
+        for level in ("by_lang", "own"):
+            n, own = F.col(f"{level}.n"), F.kll_sketch_get_quantile_double(f"{level}.{name}", F.lit(share))
+            found = (n * own + LEANING * found) / (n + LEANING)
+        return found
 
     columns = []
     for name, (_, allowed) in MEASURES.items():
-        low, high = (F.kll_sketch_get_quantile_double(sketch(name), F.lit(q)) for q in (0.25, 0.75))
+        low, high = quartile(name, 0.25), quartile(name, 0.75)
         columns += [(low - SPREAD * (high - low) - allowed).alias(f"{name}_low"), (high + SPREAD * (high - low) + allowed).alias(f"{name}_high")]
     return lineage_cut(rows.select("own.lang", "own.source", *columns))
 

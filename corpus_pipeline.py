@@ -14,7 +14,7 @@ from caseflow.llm.jaccard_join import drop_near_copies
 from caseflow.llm.quality_rules import keep_good
 from caseflow.llm.sharding import shard_documents
 from caseflow.llm.source_mixing import mixed_documents
-from caseflow.session import lineage_cut
+from caseflow.session import lineage_cut, release, temporary_tables
 from caseflow.sources.tables import read_table
 
 
@@ -53,8 +53,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``folder``."""
-    docs = read_table(spark, folder, "documents")
+    """Apply all stages to the ``documents`` in ``folder``.
+
+    What a stage wrote is deleted once the next one is done; only the result's table stays.
+    """
+    docs, before = read_table(spark, folder, "documents"), None
     for _, stage in STAGES:
-        docs = lineage_cut(stage(spark, docs, folder))
+        with temporary_tables():
+            docs = lineage_cut(stage(spark, docs, folder), temporary=False)
+        if before is not None:
+            release(before)
+        before = docs
     return docs
