@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.session import lineage_cut
+from caseflow.session import lineage_cut, ship_package
+
+#: Links that a task connects with each other at once.
+LINKS_AT_ONCE = 1 << 20
 
 
 def components(links: DataFrame) -> DataFrame:
     """Give each linked node the smallest node that it can reach.
 
     ``links`` has columns ``a`` and ``b``. Returns ``node`` and ``root``, a row for each node
-    that is linked with another and isn't the smallest of its component itself. Each pass
-    hangs all neighbours of a node on the smallest of them, first those above the node, then
-    those below it, until all components are stars; the number of passes grows with the
-    logarithm of the longest chain. Links to oneself, repeated links and nulls have no effect.
+    that is linked with another and isn't the smallest of its component itself. In each pass,
+    tasks first connect the links that they hold. Then all neighbours of a node are hung on the
+    smallest of them, first those above the node, then those below it, until all components are
+    stars; the number of passes grows with the logarithm of the longest chain. Links to
+    oneself, repeated links and nulls have no effect.
     """
+    ship_package(links.sparkSession)
     edges = lineage_cut(_directed(links))
+    kind = edges.schema["a"].dataType.simpleString()
     while True:
+        edges = edges.mapInArrow(_connect, f"a {kind}, b {kind}")
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         edges = _directed(both.join(low, "a").where("b > a").select("b", F.col("low")))
@@ -34,3 +45,31 @@ def _directed(links: DataFrame) -> DataFrame:
     """Each link once, from its larger node ``a`` to its smaller node ``b``."""
     a, b = (F.col(c) for c in links.columns)
     return links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), (a != b).alias("apart")).where("apart").select("a", "b").distinct()
+
+
+def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links by as few that connect the same nodes: each node's to the smallest one that it reaches."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= LINKS_AT_ONCE:
+            yield _stars(held)
+            held, size = [], 0
+    if size:
+        yield _stars(held)
+
+
+def _stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    links = pa.Table.from_batches(held)
+    nodes, ends = np.unique(np.concatenate([links.column(c).to_numpy() for c in "ab"]), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    root, before = np.arange(len(nodes)), None
+    while before is None or (root != before).any():
+        before, low = root.copy(), np.minimum(root[a], root[b])
+        for end in (a, b):
+            np.minimum.at(root, root[end], low)
+            np.minimum.at(root, end, low)
+        root = root[root]
+    hung = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.RecordBatch.from_arrays([pa.array(nodes[hung]), pa.array(nodes[root[hung]])], ["a", "b"])
