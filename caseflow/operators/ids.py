@@ -37,9 +37,9 @@ def ordered_index(
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``, which must be a total order.
 
-    With ``running`` (one or more 0/1 integer columns), also add ``<name>_run`` (one flag)
-    or ``<name>_run_<flag>`` (several): how many rows up to and including this one, in
-    ``order``, have the flag set. Within a partition that is a running sum over a window
+    With ``running`` (one or more integer columns), also add ``<name>_run`` (one column)
+    or ``<name>_run_<column>`` (several): its sum over the rows up to and including this one, in
+    ``order``. For a 0/1 flag that is how many rows have it set. Within a partition that is a running sum over a window
     per partition (partitions are balanced by the range split), offset by the flag totals
     of the partitions before it.
     """
