@@ -19,16 +19,18 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseflow.llm.components import components
 from caseflow.llm.other_columns import join_keys, text_hash
 from caseflow.llm.texts import blocks, mix, shingle_sets
+from caseflow.operators.ids import ordered_index
 from caseflow.session import lineage_cut, ship_package
 
-#: Sets compared with each other in one task; a larger candidate group is cut into several tiles.
+#: Sets, and shingles of all sets, that a block of a tile may have; a larger candidate group is cut into several blocks.
 TILE_SETS = 4096
+TILE_SHINGLES = 1 << 22
 #: Parts of a band beyond the differences that a link allows.
 SPARE_PARTS = 3
 #: Expected parts that agree in a link. With 20, one link in 500 million has none.
@@ -62,8 +64,8 @@ def _first_of_class(docs: DataFrame, words: int, percent: int, tile_sets: int =
     members = read.select("doc_id", "text_hash", "n_shingles", "node", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash").alias("first"))
 
     parts = read.where("size(parts) > 0").select("node", F.explode("parts").alias("part"))
-    lowest = F.first("node").over(Window.partitionBy("part").orderBy("node"))
-    groups = components(parts.select("node", lowest.alias("low")))
+    shared = parts.groupBy("part").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    groups = components(parts.join(shared, "part").select("node", "low"))
     groups = groups.union(groups.select("root", "root").distinct())
 
     nodes = members.where("node is not null").groupBy("node").agg(F.min("first").alias("first"), F.first("n_shingles").alias("size"))
@@ -174,8 +176,11 @@ def _tiles(sets: DataFrame, percent: int, tile_sets: int) -> DataFrame:
 
     A tile (``row``, ``col``) compares two blocks. Blocks whose sizes forbid a link have none.
     """
-    by_size = Window.partitionBy("root").orderBy("size", "node")
-    sets = lineage_cut(sets.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / tile_sets)))
+    room = F.greatest("size", F.lit(-(-TILE_SHINGLES // tile_sets))).cast("long")
+    sets = ordered_index(sets.withColumn("_room", room), ["root", "size", "node"], "_place", running="_room")
+    sets = sets.withColumn("_before", F.col("_place_run") - F.col("_room"))
+    first = sets.groupBy("root").agg(F.min("_before").alias("_first"))
+    sets = lineage_cut(sets.join(first, "root").select("root", "node", "first", "size", F.floor((F.col("_before") - F.col("_first")) / TILE_SHINGLES).alias("block")))
     block = sets.groupBy("root", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     row, col = block.select("root", F.col("block").alias("row"), "high"), block.select("root", F.col("block").alias("col"), "low")
     tiles = row.join(col, "root").where((F.col("row") <= F.col("col")) & (F.col("low") * percent <= F.col("high") * 100))
