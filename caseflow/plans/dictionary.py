@@ -7,8 +7,8 @@ takes the heading in force at its opening rule. Paragraph lines of the form
 are pivoted into one wide row per segment; embedded tables yield one field record per
 row. The property catalog lists every property name found, base ones first.
 
-Web pages can feed the same job: :func:`html_elements` turns raw HTML into the same
-element table.
+Web pages can feed the same job: :func:`~caseflow.sources.pages.html_elements` turns raw HTML
+into the same element table, and :func:`published_dictionary` makes one dictionary of it.
 
 Element order only matters within a document. The sequence steps (segment numbers, the
 heading carried forward) use windows per document when every document fits one task, and
@@ -18,11 +18,13 @@ one task. Everything else is row-local or a per-key aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.operators.ids import ordered_index, rank_all
 from caseflow.operators.lookup import bounded_broadcast, first_by_key
+from caseflow.session import lineage_cut, temporary_tables
+from caseflow.sources.pages import html_elements
 from caseflow.sources.sheets import sheet_table
 from caseflow.sources.tables import Tables
 
@@ -155,10 +157,15 @@ def property_catalog(props: DataFrame, base=BASE_PROPERTIES) -> DataFrame:
 
 def table_records(elements: DataFrame) -> DataFrame:
     """One record per row after the header of each table inside a segment."""
-    tagged = elements_in_segments(elements).filter((F.col("kind") == "table") & (F.col("segment") > 0))
-    rows = tagged.select("doc_id", "pos", F.col("seg_heading").alias("heading"), F.posexplode("cells").alias("_r", "row_cells"))
+    return _table_rows(elements_in_segments(elements)).drop("segment")
+
+
+def _table_rows(tagged: DataFrame) -> DataFrame:
+    tables = tagged.filter((F.col("kind") == "table") & (F.col("segment") > 0))
+    rows = tables.select("doc_id", "segment", "pos", F.col("seg_heading").alias("heading"), F.posexplode("cells").alias("_r", "row_cells"))
     return rows.filter(F.col("_r") > 0).select(
         "doc_id",
+        F.col("segment").cast("int").alias("segment"),
         F.col("pos").cast("int").alias("pos"),
         F.col("_r").cast("int").alias("row"),
         "heading",
@@ -166,13 +173,13 @@ def table_records(elements: DataFrame) -> DataFrame:
     )
 
 
-def data_dictionary(elements: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def data_dictionary(elements: DataFrame, sheet_rows: DataFrame, tagged: DataFrame | None = None) -> DataFrame:
     """One wide row per segment with text: named properties as columns, the rest in ``extra``.
 
     The last value of a key in element order wins. Segments holding only tables give no
     row (their records are :func:`table_records`); a segment with prose but no pairs does.
     """
-    tagged = elements_in_segments(elements)
+    tagged = tagged if tagged is not None else elements_in_segments(elements)
     segs = document_segments(elements, tagged).filter("_has_text").select("doc_id", "segment", "heading")
     props = segment_properties(elements, sheet_rows, tagged)
     last = props.groupBy("doc_id", "segment", "key").agg(F.max_by("value", F.struct("pos", "line")).alias("value"))
@@ -192,43 +199,23 @@ def data_dictionary(elements: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-# Block-level HTML tags and the element kind each becomes.
-HTML_KINDS = {"h1": "heading", "h2": "heading", "h3": "heading", "h4": "heading", "h5": "heading", "h6": "heading",
-              "p": "paragraph", "li": "list_item", "table": "table", "hr": "rule"}
-
+def published_dictionary(pages: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """The field dictionary of published web pages: one row per field, told in text or listed in a table.
 
-def _strip_tags(c: Column) -> Column:
-    text = F.regexp_replace(F.regexp_replace(c, r"(?i)<br\s*/?>", "\n"), r"<[^>]+>", "")
-    for ent, ch in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
-        text = F.replace(text, F.lit(ent), F.lit(ch))
-    return _trim(text)
-
-
-def html_elements(pages: DataFrame) -> DataFrame:
-    """Typed, ordered elements of raw web pages, in the dictionary's element layout.
-
-    Scripts, styles and comments are removed; headings (with their level), paragraphs,
-    list items, rules and tables (cells per row) are kept in document order. Runs as
-    native regular-expression functions, page by page, with no Python in the loop.
+    A segment with tables gives a row for each of their rows after the header, numbered through the
+    segment; other text in it is ignored. Any other segment gives one row, numbered 0, with the
+    columns of :func:`data_dictionary`.
     """
-    body = F.regexp_replace(F.col("html"), r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->", "")
-    pattern = r"(?is)<(h[1-6]|p|li|table)\b[^>]*>.*?</\1\s*>|<hr\b[^>]*>"
-    blocks = pages.select(
-        F.col("page_id").cast("long").alias("doc_id"), F.posexplode(F.regexp_extract_all(body, F.lit(pattern), 0)).alias("pos", "block")
-    )
-    tag = F.lower(F.regexp_extract("block", r"^<\s*([A-Za-z0-9]+)", 1))
-    kind = F.coalesce(F.try_element_at(F.create_map(*[x for k, v in HTML_KINDS.items() for x in (F.lit(k), F.lit(v))]), tag), F.lit("paragraph"))
-    rows = F.regexp_extract_all("block", F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"), 1)
-    cells = F.transform(rows, lambda r: F.transform(F.regexp_extract_all(r, F.lit(r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]\s*>"), 1), _strip_tags))
-    return blocks.select(
-        "doc_id",
-        F.col("pos").cast("int").alias("pos"),
-        kind.alias("kind"),
-        F.when(kind.isin("table"), F.lit(None).cast("string")).when(kind == "rule", F.lit("")).otherwise(_strip_tags(F.col("block"))).alias("text"),
-        F.when(kind == "heading", F.substring(tag, 2, 1).cast("int")).alias("heading_level"),
-        F.lit(None).cast("double").alias("font_size"),
-        F.when(kind == "table", cells).alias("cells"),
-    )
+    elements = lineage_cut(html_elements(pages))
+    tagged = lineage_cut(elements_in_segments(elements))
+    tables = tagged.filter(F.col("kind") == "table").select("doc_id", "segment").distinct()
+    told = data_dictionary(elements, sheet_rows, tagged).join(tables, ["doc_id", "segment"], "left_anti")
+    in_page = Window.partitionBy("doc_id", "segment").orderBy("pos", "row")  # a page is one row of the input
+    listed = _table_rows(tagged).withColumn("row", F.row_number().over(in_page))
+    nothing = F.lit(None).cast("string")
+    listed = listed.withColumns({"description": nothing, "notes": nothing, "extra": F.create_map().cast("map<string,string>")})
+    columns = ["segment", "row", "heading", "object", "field_name", "api_name", "field_type", "description", "notes", "extra"]
+    return told.withColumn("row", F.lit(0)).unionByName(listed.drop("pos")).select(F.col("doc_id").alias("page_id"), *columns)
 
 
 def write_dictionary(dictionary: DataFrame, catalog: DataFrame, records: DataFrame, out_dir: str) -> None:
@@ -266,3 +253,14 @@ def run_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
 
 def run_html_page_elements(spark: SparkSession, root: str) -> DataFrame:
     return html_elements(Tables(spark, root).pages)
+
+
+def run_published_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return published_dictionary(t.dictionary_pages, t.sheet_rows)
+
+
+def write_published_dictionary(spark: SparkSession, root: str, out_dir: str) -> None:
+    """Write the dictionary of the published pages as a table, in place of the last one."""
+    with temporary_tables():
+        run_published_dictionary(spark, root).write.mode("overwrite").parquet(f"{out_dir}/published_dictionary")

@@ -191,8 +191,12 @@ def current_events(ch: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
 def partner_rows(ch: DataFrame) -> DataFrame:
     """The bridge table: one row per distinct partner of each active response's latest change."""
-    latest = latest_changes(ch).filter(F.col("status") == ACTIVE)
-    return latest.select(
+    return partners_of(latest_changes(ch))
+
+
+def partners_of(latest: DataFrame) -> DataFrame:
+    """The partners of the active ones among the latest changes."""
+    return latest.filter(F.col("status") == ACTIVE).select(
         "response_id",
         F.explode(F.array_distinct("partners")).alias("partner"),
         F.col("event_date").alias("date"),
@@ -200,39 +204,31 @@ def partner_rows(ch: DataFrame) -> DataFrame:
     )
 
 
-def replace_partners(existing: DataFrame, fresh: DataFrame, changed: DataFrame) -> DataFrame:
-    """Upsert of the bridge table: rows of changed responses are removed, their new rows added."""
-    kept = existing.join(changed.select("response_id").distinct(), "response_id", "left_anti")
-    return kept.unionByName(fresh.join(changed.select("response_id").distinct(), "response_id", "left_semi"))
-
-
 def calendar_outbox(actions: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Calendar operations owed per action: the area calendar with guest notice, the citywide one silently.
+    """Calendar operations owed per action: its area's calendar with guest notice, the citywide one silently.
 
-    Deletes and moves address the previous area; a move also inserts into the new area.
+    Deletes address the area before. A move takes the event off that area's calendar silently, and
+    updates it on the new area's and the citywide one. Inserts and updates carry the event's body.
     """
     acts = actions.filter(F.col("action").isin("insert", "update", "move", "delete"))
-    area = F.when(F.col("action").isin("delete", "move"), F.col("prev_borough")).otherwise(F.col("borough"))
-    ops = F.array(
-        F.struct(area.alias("calendar"), F.col("action").alias("op"), F.lit(True).alias("notify")),
-        F.struct(F.lit(CITYWIDE).alias("calendar"), F.col("action").alias("op"), F.lit(False).alias("notify")),
+    moved, deleted = F.col("action") == "move", F.col("action") == "delete"
+    op = F.when(moved, F.lit("update")).otherwise(F.col("action"))
+
+    def row(calendar: Column, op: Column, notify: bool) -> Column:
+        return F.struct(calendar.alias("calendar"), op.alias("op"), F.lit(notify).alias("notify"))
+
+    both = F.array(
+        row(F.when(deleted, F.col("prev_borough")).otherwise(F.col("borough")), op, True), row(F.lit(CITYWIDE), op, False)
     )
-    ops = F.when(
-        F.col("action") == "move",
-        F.concat(ops, F.array(F.struct(F.col("borough").alias("calendar"), F.lit("insert").alias("op"), F.lit(True).alias("notify")))),
-    ).otherwise(ops)
+    taken_off = F.array(row(F.col("prev_borough"), F.col("action"), False))
     body = payloads.select(
         F.col("submission_id").alias("_ps"),
         F.to_json(F.struct("summary", "location", "start", "end", "color_id", "description")).alias("_payload"),
     )
-    rows = acts.select("submission_id", "action", F.explode(ops).alias("o")).join(body, F.col("submission_id") == F.col("_ps"), "left")
-    return rows.select(
-        "submission_id",
-        F.col("o.calendar").alias("calendar"),
-        F.col("o.op").alias("op"),
-        F.col("o.notify").alias("notify"),
-        F.when(F.col("action") == "delete", F.lit(None).cast("string")).otherwise(F.col("_payload")).alias("payload"),
-    )
+    owed = acts.select("submission_id", F.inline(F.when(moved, F.concat(taken_off, both)).otherwise(both)))
+    rows = owed.join(body, F.col("submission_id") == F.col("_ps"), "left")
+    payload = F.when(F.col("op").isin("insert", "update"), F.col("_payload")).alias("payload")
+    return rows.select("submission_id", "calendar", "op", "notify", payload)
 
 
 def resource_alerts(ch: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -278,13 +274,6 @@ def activity_report(ch: DataFrame) -> DataFrame:
     return both.groupBy("month", "area").agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
-def write_event_state(events: DataFrame, partners: DataFrame, outbox: DataFrame, out_dir: str, version: str) -> None:
-    """Write a new snapshot of the event state and partner table (never over a path being read)."""
-    events.write.mode("errorifexists").parquet(f"{out_dir}/events/v={version}")
-    partners.write.mode("errorifexists").parquet(f"{out_dir}/partners/v={version}")
-    outbox.write.mode("append").parquet(f"{out_dir}/calendar_outbox")
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a table folder.
 

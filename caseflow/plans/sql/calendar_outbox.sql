@@ -85,9 +85,9 @@ bodies AS (
                                                             'color_id': color_id, 'description': event_description}) AS VARCHAR) END AS body
     FROM acts WHERE action IN ('insert', 'update', 'move', 'delete')
 )
-SELECT submission_id, CASE WHEN action IN ('delete', 'move') THEN prev_borough ELSE borough END AS calendar, action AS op, true AS notify,
-       CASE WHEN action = 'delete' THEN NULL ELSE body END AS payload FROM bodies
+SELECT submission_id, CASE WHEN action = 'delete' THEN prev_borough ELSE borough END AS calendar,
+       CASE WHEN action = 'move' THEN 'update' ELSE action END AS op, true AS notify, CASE WHEN action <> 'delete' THEN body END AS payload FROM bodies
 UNION ALL
-SELECT submission_id, 'citywide', action, false, CASE WHEN action = 'delete' THEN NULL ELSE body END FROM bodies
+SELECT submission_id, 'citywide', CASE WHEN action = 'move' THEN 'update' ELSE action END, false, CASE WHEN action <> 'delete' THEN body END FROM bodies
 UNION ALL
-SELECT submission_id, borough, 'insert', true, body FROM bodies WHERE action = 'move'
+SELECT submission_id, prev_borough, 'move', false, NULL FROM bodies WHERE action = 'move'

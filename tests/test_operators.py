@@ -150,13 +150,3 @@ def test_conform_schema(spark):
     df = spark.createDataFrame([("1", "x", "new")], "id string, status string, extra string")
     assert conform_schema(df, ["id", "phone", "status"]).columns == ["id", "phone", "status"]
     assert conform_schema(df, ["id", "phone"], keep_new=True).columns == ["id", "phone", "status", "extra"]
-
-
-def test_replace_partners_swaps_changed_responses_only(spark):
-    from caseflow.plans.outreach import replace_partners
-
-    old = spark.createDataFrame([("r1", "P"), ("r1", "Q"), ("r2", "Z")], "response_id string, partner string")
-    fresh = spark.createDataFrame([("r1", "Q")], "response_id string, partner string")
-    changed = spark.createDataFrame([("r1",), ("r3",)], "response_id string")
-    got = sorted(map(tuple, replace_partners(old, fresh, changed).collect()))
-    assert got == [("r1", "Q"), ("r2", "Z")]

@@ -76,17 +76,3 @@ def test_slot_ranks_written(spark, data_dir, scratch):
     ranks = training.slot_order(training.signups(t.form_submissions))
     training.write_training_outputs(roster, training.confirmations(roster), scratch, slot_ranks=ranks)
     assert spark.read.parquet(f"{scratch}/slot_order").count() == ranks.count()
-
-
-def test_event_state_snapshots(spark, data_dir, scratch):
-    from caseflow.plans import outreach
-
-    t = Tables(spark, f"{data_dir}/sf0.001")
-    ch = outreach.changes(t.form_submissions)
-    events = outreach.current_events(ch, t.sheet_rows)
-    partners = outreach.partner_rows(ch)
-    outbox = outreach.calendar_outbox(outreach.event_actions(ch), outreach.event_payloads(ch, t.sheet_rows))
-    outreach.write_event_state(events, partners, outbox, scratch, "1")
-    assert spark.read.parquet(f"{scratch}/events/v=1").count() == events.count()
-    assert spark.read.parquet(f"{scratch}/partners/v=1").count() == partners.count()
-    assert spark.read.parquet(f"{scratch}/calendar_outbox").count() == outbox.count()
