@@ -29,16 +29,16 @@ def components(links: DataFrame) -> DataFrame:
     edges = lineage_cut(_directed(links))
     kind = edges.schema["a"].dataType.simpleString()
     while True:
-        edges = edges.mapInArrow(_connect, f"a {kind}, b {kind}")
+        edges = lineage_cut(edges.mapInArrow(_connect, f"a {kind}, b {kind}"))
+        seen = edges.select("a").union(edges.select("b").distinct())
+        if seen.groupBy("a").count().where("count > 1").isEmpty():
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         both = edges.union(edges.select("b", "a"))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        edges = _directed(both.join(low, "a").where("b > a").select("b", F.col("low")))
+        edges = lineage_cut(_directed(both.join(low, "a").where("b > a").select("b", F.col("low"))))
         low = edges.groupBy("a").agg(F.min("b").alias("low"))
         hung = edges.join(low, "a")
-        edges = lineage_cut(_directed(hung.select("b", "low").union(hung.select("a", "low"))))
-        seen = edges.select("a").union(edges.select("b").distinct())
-        if seen.groupBy("a").count().where("count > 1").isEmpty():
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        edges = _directed(hung.select("b", "low").union(hung.select("a", "low")))
 
 
 def _directed(links: DataFrame) -> DataFrame:
