@@ -9,7 +9,6 @@ under its name: it goes on from what was staged, so nothing is applied or owed t
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,20 +16,12 @@ from caseflow.plans.outreach import (
     ACTIVE, ORDER, calendar_outbox, changes, event_actions, event_payloads, guest_lists, partners_of, payload_columns,
 )
 from caseflow.session import checkpoint_dir, lineage_cut, temporary_tables
-from caseflow.sources.tables import Tables
+from caseflow.sources.tables import Tables, read_stored
 
 #: Buckets of a state. The number can't change once it is in use; it fits some hundred million responses.
 BUCKETS = 64
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or nothing if no write to it was ever finished."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def apply_changes(submissions: DataFrame, sheet_rows: DataFrame, folder: str, run: str) -> None:
     """Bring the state in ``folder`` up to date with the outreach changes among ``submissions``.
 

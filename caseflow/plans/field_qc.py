@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.dates import month_abbrev
 from caseflow.functions.text import is_populated
+from caseflow.sources.files import dated_between
 from caseflow.sources.landing import BOM, data_rows, decode_files, file_headers
 from caseflow.sources.tables import Tables
 
@@ -30,6 +31,7 @@ MODIFIED = "last_modified_date"
 OVERALL = "Overall"
 WAREHOUSE_START = "2021-01-04"
 ARCHIVE_START = "2021-02-17"
+ROW_ORDER = ("file_date", "path", "row_pos")
 
 # Fields every extract is expected to carry, in their usual order.
 EXPECTED_FIELDS = ("id", "last_modified_date", "status", "borough", "age", "onset_date", "phone", "language", "notes")
@@ -68,15 +70,34 @@ def extract_rows(files: DataFrame) -> tuple[DataFrame, list[str]]:
         .orderBy(F.col("file_date").asc_nulls_last(), "path")
         .collect()
     )
+    labels = field_labels([h.header for h in headers])
+    return relabel(rows, labels), list(labels.values()) or [KEY, MODIFIED]
+
+
+def field_labels(headers: Sequence[Sequence[str | None] | None]) -> dict[str, str]:
+    """The column name of each field in ``headers``, in first-seen order."""
     labels: dict[str, str] = {}
-    for name in (name for h in headers for name in h.header or [] if name is not None):
+    for name in (name for header in headers for name in header or [] if name is not None):
         if name not in labels:
             alike = sum(known.lower() == name.lower() for known in labels)
             labels[name] = f"{name}_{alike + 1}" if alike else name
+    return labels
+
+
+def relabel(rows: DataFrame, labels: dict[str, str]) -> DataFrame:
+    """``rows`` with the column names of their fields in ``header``."""
     renamed = [F.lit(x) for name, label in labels.items() if label != name for x in (name, label)]
-    if renamed:
-        rows = rows.withColumn("header", F.transform("header", lambda x: F.coalesce(F.try_element_at(F.create_map(*renamed), x), x)))
-    return rows, list(labels.values()) or [KEY, MODIFIED]
+    if not renamed:
+        return rows
+    return rows.withColumn("header", F.transform("header", lambda x: F.coalesce(F.try_element_at(F.create_map(*renamed), x), x)))
+
+
+def latest_rows(files: DataFrame) -> DataFrame:
+    """Each record's newest row in ``files``, undivided: id, file_date, path, row_pos, header, cells."""
+    rows = data_rows(decode_files(files)).join(files.select("path", "file_date"), "path")
+    rows = rows.withColumn("header", _clean_header()).withColumn(KEY, cell(KEY)).filter(F.col(KEY).isNotNull())
+    latest = F.max_by(F.struct(*ROW_ORDER, "header", "cells"), F.struct(*ROW_ORDER))
+    return rows.groupBy(KEY).agg(latest.alias("row")).select(KEY, "row.*")
 
 
 def snapshot(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -163,11 +184,17 @@ def schema_drift(files: DataFrame, expected: Sequence[str] = EXPECTED_FIELDS) ->
     )
 
 
-def _cell(field: str) -> Column:
+def cell(field: str) -> Column:
     """A row's cell under a header name, NULL if its file lacks the name."""
     return F.get("cells", (F.array_position("header", F.lit(field)) - 1).cast("int"))
 
 
+def day_completeness(files: DataFrame, day: str) -> DataFrame:
+    """Populated values per field and period in the extracts of one day alone."""
+    rows, fields = extract_rows(dated_between(files, day, end=day))
+    return completeness(snapshot(rows, fields), [f for f in fields if f not in (KEY, MODIFIED)])
+
+
 def report_by_year(
     files: DataFrame | None, warehouse: DataFrame | None, start: str = ARCHIVE_START, table: str = TABLE
 ) -> DataFrame:
@@ -185,11 +212,8 @@ def report_by_year(
         files = files.filter(F.col("file_date") >= F.lit(start).cast("date"))
         names = file_headers(files).select(F.explode(_clean_header()).alias("f")).filter("f is not null").distinct()
         fields = sorted(r.f for r in names.collect() if r.f not in (KEY, MODIFIED))
-        rows = data_rows(decode_files(files)).join(files.select("path", "file_date"), "path")
-        rows = rows.withColumn("header", _clean_header()).withColumn(KEY, _cell(KEY)).filter(F.col(KEY).isNotNull())
-        latest = F.max_by(F.struct("header", "cells"), F.struct("file_date", "path", "row_pos"))
-        current = rows.groupBy(KEY).agg(latest.alias("row")).select("row.*").withColumn(MODIFIED, _cell(MODIFIED))
-        extract = completeness(warehouse_rows(current, start), fields, month, [_cell(f) for f in fields])
+        current = latest_rows(files).withColumn(MODIFIED, cell(MODIFIED))
+        extract = completeness(warehouse_rows(current, start), fields, month, [cell(f) for f in fields])
     if warehouse is not None:
         columns = [c for c in warehouse.columns if c not in (KEY, MODIFIED)]
         fields = columns if files is None else fields
@@ -251,6 +275,12 @@ def run_extract_completeness(spark: SparkSession, root: str) -> DataFrame:
     return _qc(spark, root).extract
 
 
+def run_newest_extract_completeness(spark: SparkSession, root: str) -> DataFrame:
+    files = extract_files(Tables(spark, root).landing_files)
+    newest = files.agg(F.max("file_date")).first()[0]
+    return day_completeness(files, str(newest or ARCHIVE_START))
+
+
 def run_warehouse_completeness(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     fields = [c for c in t.warehouse_records.columns if c not in (KEY, MODIFIED)]

@@ -39,12 +39,15 @@ def discover_files(spark: SparkSession, folder: str, prefix: str = "", recursive
     )
 
 
-def read_landed_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """Every file under ``folder`` as ``(path, size, modified_at, content)``, paths relative to it."""
+def read_landed_files(spark: SparkSession, folder: str, recursive: bool = True, names: Sequence[str] | None = None) -> DataFrame:
+    """Every file under ``folder`` as ``(path, size, modified_at, content)``, paths relative to it.
+
+    With ``names``, paths in the folder, only those files are opened.
+    """
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", str(recursive).lower())
-        .load(folder)
+        .load(folder if names is None else [f"{folder.rstrip('/')}/{name}" for name in names])
     )
     return files.select(
         _relative(F.col("path"), folder).alias("path"),

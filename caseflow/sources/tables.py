@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,6 +11,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or nothing if no write to it was ever finished."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 class Tables:
     """Lazy accessor: ``Tables(spark, root).contacts`` reads ``root/contacts.parquet``."""
 
