@@ -114,7 +114,7 @@ def temporary_tables() -> Iterator[None]:
             release(cut)
 
 
-def clustered_write(df: DataFrame, partition_by: list[str], split_by: list[str], mode: str = "overwrite"):
+def clustered_write(df: DataFrame, partition_by: list[str], split_by: list[str]):
     """A writer partitioned by ``partition_by`` whose rows are first range-clustered.
 
     Rows are range-partitioned on (partition columns, ``split_by``): a small partition value
@@ -125,4 +125,4 @@ def clustered_write(df: DataFrame, partition_by: list[str], split_by: list[str],
     years); a handful of values is better written unclustered.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *partition_by, *split_by).write.mode(mode).partitionBy(*partition_by)
+    return df.repartitionByRange(n, *partition_by, *split_by).write.mode("overwrite").partitionBy(*partition_by)

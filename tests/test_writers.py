@@ -2,7 +2,9 @@
 
 import os
 
-from caseflow.plans import dictionary, field_qc, intake, school, training
+import pytest
+
+from caseflow.plans import dictionary, field_qc, intake, school, sms, training
 from caseflow.sources.tables import Tables
 
 
@@ -32,11 +34,13 @@ def test_intake_tables(spark, data_dir, scratch):
 def test_training_outputs(spark, data_dir, scratch):
     t = Tables(spark, f"{data_dir}/sf0.001")
     roster = training.rosters(t.form_submissions, t.sheet_rows)
-    training.write_training_outputs(roster, training.confirmations(roster), scratch)
-    back = spark.read.parquet(f"{scratch}/rosters")
+    for run in ("first", "second", "second"):  # a repeated run replaces its own rows
+        training.write_training_outputs(roster, training.confirmations(roster), scratch, run)
+    assert spark.read.parquet(f"{scratch}/outbox").count() == 2 * roster.count()
+    back = spark.read.parquet(f"{scratch}/rosters").filter("run = 'second'")
     assert back.count() == roster.count()
     assert back.select("slot").distinct().count() == roster.select("slot").distinct().count()
-    assert spark.read.parquet(f"{scratch}/log").count() == roster.count()
+    assert spark.read.parquet(f"{scratch}/log").count() == 2 * roster.count()
 
 
 def test_field_qc_outputs(spark, data_dir, scratch):
@@ -74,5 +78,30 @@ def test_slot_ranks_written(spark, data_dir, scratch):
     t = Tables(spark, f"{data_dir}/sf0.001")
     roster = training.rosters(t.form_submissions, t.sheet_rows)
     ranks = training.slot_order(training.signups(t.form_submissions))
-    training.write_training_outputs(roster, training.confirmations(roster), scratch, slot_ranks=ranks)
+    training.write_training_outputs(roster, training.confirmations(roster), scratch, "first", slot_ranks=ranks)
     assert spark.read.parquet(f"{scratch}/slot_order").count() == ranks.count()
+
+
+def test_sms_export_is_completed_after_a_stop(spark, scratch, monkeypatch):
+    """A run loads its files and stops before the export; the next one exports them once, in order."""
+    heads = "Contact Result,Contact Date,Sales Force ID,Response,Invalid Response\n"
+    # Made-up response files for the test, with a quoted line break in an answer.
+    texts = {f"sms/Recovery SMS 3-{day}-2021.1.csv": heads + f'Done,3/{day}/2021,s2,Yes,\nDone,3/{day}/2021,s1,,"a\nb"\n' for day in (1, 2, 3)}
+    landed = spark.createDataFrame([(p, bytearray(t, "utf-8")) for p, t in texts.items()], "path string, content binary")
+    crosswalk = spark.createDataFrame([("s1", "p1", 1), ("s2", "p2", 2)], "source_id string, person_id string, seq long")
+    target, export = f"{scratch}/responses", f"{scratch}/export"
+
+    def load(days):
+        return sms.load_new_files(spark, landed.filter(f"path rlike '3-[{days}]-'"), crosswalk, target, export)
+
+    assert load("1") == 1
+    with monkeypatch.context() as stopped:
+        stopped.setattr(sms, "export_missing", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            load("12")
+    assert spark.read.parquet(target).count() == 4
+    for new in (1, 0):
+        assert load("123") == new
+        back = spark.read.option("header", True).option("multiLine", True).csv(export).select("filename", "person_id")
+        names = [p.split("/")[1] for p in texts]
+        assert sorted(map(tuple, back.collect())) == [(n, p) for n in names for p in ("p1", "p2")]
