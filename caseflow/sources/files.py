@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: What Spark's ``binaryFile`` source returns.
+BINARY_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def _relative(path: Column, folder: str) -> Column:
     """The part of a fully qualified path (``file:/...``, ``s3a://...``) after ``folder``."""
@@ -49,6 +52,21 @@ def read_landed_files(spark: SparkSession, folder: str, recursive: bool = True,
         .option("recursiveFileLookup", str(recursive).lower())
         .load(folder if names is None else [f"{folder.rstrip('/')}/{name}" for name in names])
     )
+    return _landed(files, folder)
+
+
+def stream_landed_files(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """A stream of the files that arrive under ``folder``, in the layout of ``read_landed_files``.
+
+    Files have to be moved into the folder whole, since each is read once.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return _landed(reader.load(folder), folder)
+
+
+def _landed(files: DataFrame, folder: str) -> DataFrame:
     return files.select(
         _relative(F.col("path"), folder).alias("path"),
         F.col("length").alias("size"),

@@ -1,6 +1,7 @@
 """The SMS response load as a restartable stream over arriving files.
 
-Landed files arrive as rows of a file-source stream. Each micro-batch keeps the SMS
+Landed files arrive as rows of a stored table, or straight from a drop folder
+(``caseflow.sources.files.stream_landed_files``). Each micro-batch keeps the SMS
 files not yet present in the responses table, loads them with the batch job's logic and
 writes them as that batch's output, with the names of the loaded files beside it; the
 checkpoint records progress, so a restart resumes without reloading, and a replayed batch
@@ -21,7 +22,7 @@ RESPONSES_SCHEMA = (
 
 
 def start(spark: SparkSession, landing: DataFrame, crosswalk: DataFrame, out_dir: str, trigger_now: bool = True):
-    """Start the load; ``landing`` is a streaming DataFrame of landed files."""
+    """Start the load; ``landing`` is a stream of landed files, from a table or a drop folder."""
     target, names = f"{out_dir}/responses", f"{out_dir}/loaded_files"
 
     @temporary_tables()

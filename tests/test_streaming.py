@@ -7,6 +7,7 @@ from pyspark.sql.window import Window
 
 from caseflow.plans import intake, outreach, sms, training
 from caseflow.session import checkpoint_dir
+from caseflow.sources.files import stream_landed_files
 from caseflow.sources.tables import Tables
 from caseflow.streaming import intake_stream, outreach_stream, sms_stream, training_stream
 from caseflow.streaming.common import await_done, table_stream
@@ -88,6 +89,22 @@ def test_sms_stream_loads_each_file_once(spark, data_dir, scratch):
     assert rows(sms_stream.responses_table(spark, out), cols) == rows(batch, cols)
 
 
+def test_sms_stream_over_a_drop_folder(spark, data_dir, scratch):
+    """Files dropped between two runs, CSV and workbooks alike, are loaded once."""
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    landed = t.landing_files.filter("path like 'sms/%'").select("path", "content").orderBy("path").collect()
+    assert {bytes(f.content[:2]) == b"PK" for f in landed} == {True, False}
+    folder, out = f"{scratch}/drop", f"{scratch}/out"
+    Path(folder, "sms").mkdir(parents=True)
+    for part in (landed[::2], landed[1::2], []):
+        for f in part:
+            Path(folder, f.path).write_bytes(f.content)
+        await_done(sms_stream.start(spark, stream_landed_files(spark, folder), t.person_crosswalk, out))
+    cols = ["filename", "contact_date", "person_id", "q_1a", "invalid_response"]
+    batch = sms.responses(sms.raw_rows(sms.sms_files(t.landing_files)), t.person_crosswalk)
+    assert rows(sms_stream.responses_table(spark, out), cols) == rows(batch, cols)
+
+
 def test_batch_load_reloading_adds_nothing(spark, data_dir, scratch):
     t = Tables(spark, f"{data_dir}/sf0.001")
     target = f"{scratch}/responses"
