@@ -9,7 +9,7 @@ from caseflow.plans import intake, outreach, sms, training
 from caseflow.session import checkpoint_dir
 from caseflow.sources.files import stream_landed_files
 from caseflow.sources.tables import Tables
-from caseflow.streaming import intake_stream, outreach_stream, sms_stream, training_stream
+from caseflow.streaming import intake_stream, outreach_stream, sms_stream, submission_files, training_stream
 from caseflow.streaming.common import await_done, table_stream
 
 
@@ -105,6 +105,27 @@ def test_sms_stream_over_a_drop_folder(spark, data_dir, scratch):
     assert rows(sms_stream.responses_table(spark, out), cols) == rows(batch, cols)
 
 
+def test_submissions_arrive_as_json_lines(spark, data_dir, scratch):
+    """Broken lines are set aside; the training stream follows the table of the others."""
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    signed = t.form_submissions.filter("form = 'training_signup'")
+    folder, out = f"{scratch}/json", f"{scratch}/landed"
+    signed.write.json(folder, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    for _ in range(2):
+        await_done(submission_files.start(spark, folder, out))
+        # Made-up lines for the test: cut off, of a wrong type, without an id, and blank.
+        broken = ['{"submission_id": 1, "form": "trai', '{"submission_id": "x", "form": "a"}', '{"form": "a", "submitted_at": "2021-01-01T00:00:00Z"}', "[]", " "]
+        Path(folder, "broken.json").write_text("\n".join(broken))
+    landed = submission_files.submissions_table(spark, out)
+    assert sorted(map(repr, landed.select(signed.columns).collect())) == sorted(map(repr, signed.collect()))
+    rejected = {r.line: (r.file, r.reason) for r in submission_files.rejected_lines(spark, out).collect()}
+    assert set(rejected) == set(broken[:4]) and {file for file, _ in rejected.values()} == {"broken.json"}
+    assert [rejected[line][1] for line in broken[:3]] == ["unreadable", "unreadable", "no submission_id"]
+
+    await_done(training_stream.start(spark, table_stream(spark, out, "form_submissions"), t.sheet_rows, f"{scratch}/training"))
+    assert training_stream.log_table(spark, f"{scratch}/training").count() == signed.select("submission_id").distinct().count()
+
+
 def test_batch_load_reloading_adds_nothing(spark, data_dir, scratch):
     t = Tables(spark, f"{data_dir}/sf0.001")
     target = f"{scratch}/responses"
