@@ -25,6 +25,8 @@ from caseflow.session import lineage_cut, release, ship_package
 
 #: Characters of test items looked up in one pass over the index; more items take more passes.
 ITEM_CHARS = 20_000_000
+#: Segments in one file of the index. A task holds a file's segments in memory, however many documents it indexes.
+FILE_SEGMENTS = 8
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def build_index(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"segment long, doc_ids array<{kind}>, starts array<int>, terms array<long>, lists array<int>, positions array<int>"
-    return lineage_cut(docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(_segments, schema))
+    return lineage_cut(docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(_segments, schema), rows_per_file=FILE_SEGMENTS)
 
 
 def find_items(index: DataFrame, items: DataFrame, window: int = 13, slop: int = 2) -> DataFrame:
