@@ -33,7 +33,7 @@ MEASURES = {
 }
 #: Limits lie this many times the middle range (third minus first quartile) beyond the quartiles.
 SPREAD = 3.0
-#: With so many documents, a source counts as much as its language in its limits, and a language as much as all documents.
+#: With so many documents, a source counts as much as its language in its limits, and a language as much as all documents. With twice as many, each has limits of its own.
 LEANING = 200
 
 
@@ -91,7 +91,8 @@ def _limits(stats: DataFrame) -> DataFrame:
         found = F.kll_sketch_get_quantile_double(f"overall.{name}", F.lit(share))
         for level in ("by_lang", "own"):
             n, own = F.col(f"{level}.n"), F.kll_sketch_get_quantile_double(f"{level}.{name}", F.lit(share))
-            found = (n * own + LEANING * found) / (n + LEANING)
+            leaning = F.greatest(F.lit(0), F.least(F.lit(LEANING), 2 * LEANING - n))
+            found = (n * own + leaning * found) / (n + leaning)
         return found
 
     columns = []

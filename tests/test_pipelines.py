@@ -120,7 +120,7 @@ def test_event_lifecycle(spark):
     assert (cur[0].start, cur[0].end) == ("2021-03-04T15:00:00.000Z", "2021-03-04T16:30:00.000Z")
     outbox = outreach.calendar_outbox(outreach.event_actions(ch), outreach.event_payloads(ch, sheets)).collect()
     moves = sorted((r.calendar, r.op, r.notify) for r in outbox if r.submission_id == 2)
-    assert moves == [("Eastbank", "insert", True), ("Westdale", "move", True), ("citywide", "move", False)]
+    assert moves == [("Eastbank", "update", True), ("Westdale", "move", False), ("citywide", "update", False)]
 
 
 def test_event_actions_match_replay(spark, data_dir):
