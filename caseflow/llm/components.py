@@ -20,31 +20,28 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b``. Returns ``node`` and ``root``, a row for each node
     that is linked with another and isn't the smallest of its component itself. In each pass,
-    tasks first connect the links that they hold. Then all neighbours of a node are hung on the
-    smallest of them, first those above the node, then those below it, until all components are
+    tasks first connect the links that they hold. Links are written as they come, so those made
+    together are connected together, and small files share a task. Then each node is hung on the
+    smallest node two steps below it, and so are the other nodes there, until all components are
     stars; the number of passes grows with the logarithm of the longest chain. Links to
     oneself, repeated links and nulls have no effect.
     """
     ship_package(links.sparkSession)
-    edges = lineage_cut(_directed(links))
+    a, b = (F.col(c) for c in links.columns)
+    edges = lineage_cut(links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), (a != b).alias("apart")).where("apart").select("a", "b"))
     kind = edges.schema["a"].dataType.simpleString()
     while True:
-        edges = lineage_cut(edges.mapInArrow(_connect, f"a {kind}, b {kind}"))
-        seen = edges.select("a").union(edges.select("b").distinct())
-        if seen.groupBy("a").count().where("count > 1").isEmpty():
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        edges = _directed(both.join(low, "a").where("b > a").select("b", F.col("low")))
-        low = edges.groupBy("a").agg(F.min("b").alias("low"))
-        hung = edges.join(low, "a")
-        edges = _directed(hung.select("b", "low").union(hung.select("a", "low")))
-
-
-def _directed(links: DataFrame) -> DataFrame:
-    """Each link once, from its larger node ``a`` to its smaller node ``b``."""
-    a, b = (F.col(c) for c in links.columns)
-    return links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), (a != b).alias("apart")).where("apart").select("a", "b").distinct()
+        stars = lineage_cut(edges.mapInArrow(_connect, f"a {kind}, b {kind}"))
+        ends = stars.select(F.col("a").alias("node"), F.col("b").alias("below")).union(stars.select("b", F.lit(None)))
+        ends = ends.groupBy("node").agg(F.min("below").alias("low"), F.max("below").alias("high"), (F.count("*") > F.count("below")).alias("inner"))
+        unsettled = lineage_cut(ends.where("low < high or inner and low is not null"))
+        if unsettled.isEmpty():
+            return stars.select(F.col("a").alias("node"), F.col("b").alias("root")).distinct()
+        # A node has at most one link down for each time that a task connected links, so the sets stay small.
+        lower = unsettled.where("inner").select(F.col("node").alias("b"), "low")
+        hung = stars.join(lower, "b", "left").groupBy("a").agg(F.collect_set(F.coalesce("low", "b")).alias("below"))
+        hung = hung.select(F.explode(F.array_append("below", F.col("a"))).alias("a"), F.array_min("below").alias("b"))
+        edges = lineage_cut(hung.where("a > b"))
 
 
 def _connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
